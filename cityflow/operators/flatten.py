@@ -3,6 +3,10 @@
 All flattening is inner: an empty, missing or non-array value removes its parent row. Only the
 columns a caller keeps travel with each generated row, so a large parsed payload is not copied
 once per element.
+
+The generators are the ``_outer`` forms followed by an explicit filter: for a plain ``explode``
+Spark infers a ``size(array) > 0`` filter and pushes it below the projection that parses the
+payload, which would parse every payload once more per array read from it.
 """
 
 from __future__ import annotations
@@ -30,8 +34,10 @@ def explode_json(
     """
     arr = J.array(v, path)
     if position:
-        return df.select(*keep, F.posexplode(arr).alias(position, alias))
-    return df.select(*keep, F.explode(arr).alias(alias))
+        rows = df.select(*keep, F.posexplode_outer(arr).alias(position, alias))
+        return rows.where(F.col(position).isNotNull())
+    rows = df.select(*keep, F.posexplode_outer(arr).alias("_pos", alias))
+    return rows.where(F.col("_pos").isNotNull()).drop("_pos")
 
 
 def zip_json_arrays(
@@ -58,10 +64,10 @@ def zip_json_arrays(
     )
     zipped = arrays.select(*keep, F.arrays_zip(*[F.col(n) for n in names]).alias("_zipped"))
     if position:
-        rows = zipped.select(*keep, F.posexplode("_zipped").alias(position, "_element"))
+        rows = zipped.select(*keep, F.posexplode_outer("_zipped").alias(position, "_element"))
         out = [*keep, position]
     else:
-        rows = zipped.select(*keep, F.explode("_zipped").alias("_element"))
+        rows = zipped.select(*keep, F.explode_outer("_zipped").alias("_element"))
         out = list(keep)
     rows = rows.select(*out, *[F.col("_element")[n].alias(n) for n in names])
     idx = F.col(index_alias)
