@@ -8,7 +8,9 @@ settings the models need, reads only the tables it uses and returns a lazy DataF
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cityflow.plans import build as B
 from cityflow.plans import feed_reports as FR
 from cityflow.plans import incident_reports as IR
 from cityflow.plans import quality as Q
@@ -16,7 +18,7 @@ from cityflow.plans import staging as S
 from cityflow.plans import transit_reports as TR
 from cityflow.plans import warehouse as W
 from cityflow.plans import weather_reports as WR
-from cityflow.session import configure
+from cityflow.session import configure, new_run_folder
 from cityflow.sources import landing as L
 from cityflow.sources.raw import (
     INCIDENTS_RAW,
@@ -28,6 +30,9 @@ from cityflow.sources.raw import (
     WEATHER_SOURCE,
     read_table,
 )
+from cityflow.streaming import checks as SC
+from cityflow.streaming import ingest as SI
+from cityflow.streaming import latest as SL
 
 
 def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -327,3 +332,109 @@ def landing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.landing_duplicate_files(_raw(spark, data_dir, LANDED_FILES))
+
+
+# ------------------------------------------------------------------ persistent tables and streams
+
+
+def _table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A table's files read as a stream (each file arrives once).
+
+    The file source watches a folder, so the data folder is watched with a filter selecting the
+    table's file name.
+    """
+    configure(spark)
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    reader = reader.option("pathGlobFilter", f"{name}.parquet")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.parquet(data_dir)
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_folder(spark, "warehouse")
+    return B.build_warehouse(
+        spark,
+        _raw(spark, data_dir, TRANSIT_RAW),
+        _raw(spark, data_dir, WEATHER_RAW),
+        _raw(spark, data_dir, INCIDENTS_RAW),
+        root,
+    )
+
+
+def ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the saved files as raw envelopes (appended under a fresh folder) and return them."""
+    root = new_run_folder(spark, "landing")
+    classified = _classified(spark, data_dir)
+    L.append_raw(L.accepted_envelopes(classified), root)
+    return spark.read.parquet(root).select("path", "source", "ingested_at", "raw_data")
+
+
+def _merge_daily(spark: SparkSession, data_dir: str, table: str, feed: str) -> DataFrame:
+    """Merge a raw table into a fresh current table one UTC ingest date at a time."""
+    root = new_run_folder(spark, f"merge-{feed}")
+    raw = _raw(spark, data_dir, table)
+    day = F.to_date("ingested_at")
+    days = sorted(r.d for r in raw.select(day.alias("d")).distinct().collect() if r.d is not None)
+    for d in days:
+        SL.merge_pulls(spark, root, feed, raw.where(day == F.lit(d)))
+    SL.merge_pulls(spark, root, feed, raw.where(F.col("ingested_at").isNull()))
+    return SL.current_table(spark, root, feed)
+
+
+def merge_transit_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _merge_daily(spark, data_dir, TRANSIT_RAW, "transit")
+
+
+def merge_weather_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _merge_daily(spark, data_dir, WEATHER_RAW, "weather")
+
+
+def merge_incident_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _merge_daily(spark, data_dir, INCIDENTS_RAW, "incidents")
+
+
+def _run_latest_stream(spark: SparkSession, data_dir: str, table: str, feed: str, facts: bool) -> str:
+    root = new_run_folder(spark, f"stream-{feed}")
+    query = SL.stream_latest(_table_stream(spark, data_dir, table), root, f"{root}/_checkpoint", feed, facts=facts)
+    query.awaitTermination()
+    return root
+
+
+def stream_latest_transit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SL.current_table(spark, _run_latest_stream(spark, data_dir, TRANSIT_RAW, "transit", False), "transit")
+
+
+def stream_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SL.current_table(spark, _run_latest_stream(spark, data_dir, WEATHER_RAW, "weather", False), "weather")
+
+
+def stream_latest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SL.current_table(spark, _run_latest_stream(spark, data_dir, INCIDENTS_RAW, "incidents", False), "incidents")
+
+
+def stream_fact_transit_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SL.current_fact(spark, _run_latest_stream(spark, data_dir, TRANSIT_RAW, "transit", True), "transit")
+
+
+def stream_fact_incident_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SL.current_fact(spark, _run_latest_stream(spark, data_dir, INCIDENTS_RAW, "incidents", True), "incidents")
+
+
+def stream_payload_shape_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_folder(spark, "shape-checks")
+    streams = {
+        WEATHER_SOURCE: _table_stream(spark, data_dir, WEATHER_RAW),
+        TRANSIT_SOURCE: _table_stream(spark, data_dir, TRANSIT_RAW),
+        INCIDENTS_SOURCE: _table_stream(spark, data_dir, INCIDENTS_RAW),
+    }
+    query = SC.stream_payload_checks(streams, f"{root}/problems", f"{root}/_checkpoint")
+    query.awaitTermination()
+    return SC.reported_problems(spark, f"{root}/problems")
+
+
+def stream_ingest_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_folder(spark, "stream-landing")
+    query = SI.stream_ingest(_table_stream(spark, data_dir, LANDED_FILES), root, f"{root}/_checkpoint")
+    query.awaitTermination()
+    return SI.ingested_envelopes(spark, root)
