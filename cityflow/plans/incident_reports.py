@@ -64,12 +64,19 @@ def incident_coordinate_quality(incidents: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
-def nfc(texts: pd.Series) -> pd.Series:
-    """Unicode normalization form NFC (composed accents)."""
+def _nfc_texts(texts: pd.Series) -> pd.Series:
     return texts.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else None)
 
 
+def nfc(text: Column | str) -> Column:
+    """Unicode normalization form NFC (composed accents), as an Arrow-batched pandas UDF.
+
+    Spark has no built-in Unicode normalization; the UDF is created on use so that importing the
+    library needs no active session.
+    """
+    return F.pandas_udf(_nfc_texts, "string")(text)
+
+
 def neighborhood_name_variants(incidents: DataFrame) -> DataFrame:
     """Neighborhood texts that differ only in Unicode composition.
 
