@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -64,17 +63,20 @@ def incident_coordinate_quality(incidents: DataFrame) -> DataFrame:
     )
 
 
-def _nfc_texts(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else None)
-
-
 def nfc(text: Column | str) -> Column:
     """Unicode normalization form NFC (composed accents), as an Arrow-batched pandas UDF.
 
-    Spark has no built-in Unicode normalization; the UDF is created on use so that importing the
-    library needs no active session.
+    Spark has no built-in Unicode normalization. The UDF is created on use, so importing the
+    library needs no active session, and its body is self-contained, so Python workers need not
+    import this package.
     """
-    return F.pandas_udf(_nfc_texts, "string")(text)
+
+    def normalize(texts: pd.Series) -> pd.Series:
+        import unicodedata
+
+        return texts.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else None)
+
+    return F.pandas_udf(normalize, "string")(text)
 
 
 def neighborhood_name_variants(incidents: DataFrame) -> DataFrame:
