@@ -18,7 +18,7 @@ from cityflow.plans import staging as S
 from cityflow.plans import transit_reports as TR
 from cityflow.plans import warehouse as W
 from cityflow.plans import weather_reports as WR
-from cityflow.session import configure, new_run_folder
+from cityflow.session import configure, new_run_folder, stage_once
 from cityflow.sources import landing as L
 from cityflow.sources.raw import (
     INCIDENTS_RAW,
@@ -312,9 +312,9 @@ def payload_shape_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    transit = _transit(spark, data_dir)
+    transit = stage_once(_transit(spark, data_dir))
     weather = _weather(spark, data_dir)
-    incidents = _incidents(spark, data_dir)
+    incidents = stage_once(_incidents(spark, data_dir))
     models = W.warehouse_models(spark, transit, weather, incidents)
     return Q.check_report(models)
 

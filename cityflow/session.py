@@ -50,3 +50,16 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stage_once(df, purpose: str = "staged"):
+    """Materialize a frame that several models read, so its input is parsed only once.
+
+    Written as a Parquet table in a fresh folder under the shared root (never a machine-local
+    one) and read back: this cuts the lineage, survives the loss of the executors that computed
+    it, and lets each reader prune to the columns it needs.
+    """
+    spark = df.sparkSession
+    folder = new_run_folder(spark, purpose)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

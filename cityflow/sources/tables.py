@@ -1,14 +1,16 @@
 """Published Parquet tables: readers see a complete version or the previous one, never a half write.
 
 Plain Parquet has no transactions, so each table is written copy-on-write into a new data folder
-and then published by appending one row to a small log table in the same root. The newest log
-row names the folders that make up each table; a write that fails before its log row leaves the
-previous version current. Tables can be partitioned: a publish may replace only some partitions
-and keep the folders of the others, so an update rewrites only what it touches.
+and then published by writing a small manifest for the new version: the folders that make up
+every table. Readers take the newest manifest whose write committed (it has Spark's ``_SUCCESS``
+marker), so a write that fails before its manifest leaves the previous version current. Tables
+can be partitioned: a publish may replace only some partitions and keep the folders of the
+others, so an update rewrites only what it touches. Readers list manifest names and read only
+the newest one, so reads do not slow down as versions accumulate.
 
 Layout under a root::
 
-    <root>/_log/part-*.parquet                       version, table, partition, path
+    <root>/_log/v=<version>/part-*.parquet            table, partition, path (all tables)
     <root>/<table>/<version>/<partition>/part-*.parquet
 
 Only one writer per root is supported.
@@ -46,22 +48,27 @@ def _log_path(root: str) -> str:
     return f"{root}/_log"
 
 
-def read_log(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(_log_path(root))
-    except Exception:
-        return spark.createDataFrame([], LOG_SCHEMA)
+def _committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Published version ids, newest first (only manifests whose write committed)."""
+    names = sorted(_child_folders(spark, _log_path(root), "v="), reverse=True)
+    out = []
+    for name in names:
+        marker, fs = _fs(spark, f"{_log_path(root)}/{name}/_SUCCESS")
+        if fs.exists(marker):
+            out.append(name[2:])
+    return out
 
 
 def current_manifest(spark: SparkSession, root: str) -> dict[str, dict[str | None, str]]:
-    """table -> {partition: folder} of the newest published version of every table.
+    """table -> {partition: folder} of the newest published version.
 
-    The log is tiny (one row per partition folder per publish), so the newest version is fetched
+    A manifest holds one row per partition folder of each table, so it is small enough to fetch
     to the driver to list the folders to read.
     """
-    log = read_log(spark, root)
-    latest = log.groupBy("table_name").agg(F.max("version").alias("version"))
-    rows = log.join(latest, ["table_name", "version"]).collect()
+    versions = _committed_versions(spark, root)
+    if not versions:
+        return {}
+    rows = spark.read.schema(LOG_SCHEMA).parquet(f"{_log_path(root)}/v={versions[0]}").collect()
     out: dict[str, dict[str | None, str]] = {}
     for r in rows:
         out.setdefault(r.table_name, {})[r.partition] = r.path
@@ -111,22 +118,21 @@ def publish(
     replace: Iterable[str] = (),
     version: str | None = None,
 ) -> str:
-    """Publish new folders for some tables in one log append (all tables switch together).
+    """Publish new folders for some tables in one manifest (all tables switch together).
 
     ``updates`` maps a table to {partition: folder}; partitions not named keep their current folder
-    unless the table is listed in ``replace``, in which case only the named folders remain.
+    unless the table is listed in ``replace``, in which case only the named folders remain. Tables
+    not named keep their current folders.
     """
     version = version or new_version()
-    current = current_manifest(spark, root)
-    rows = []
+    manifest = current_manifest(spark, root)
     replace = set(replace)
-    for table in updates:
-        parts = {} if table in replace else dict(current.get(table, {}))
-        parts.update(updates.get(table, {}))
-        if not parts:
-            parts = {None: ""}
-        rows += [(version, table, p, path) for p, path in parts.items()]
-    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(root))
+    for table, parts in updates.items():
+        merged = {} if table in replace else dict(manifest.get(table, {}))
+        merged.update(parts)
+        manifest[table] = merged or {None: ""}
+    rows = [(version, t, p, path) for t, parts in manifest.items() for p, path in parts.items()]
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{_log_path(root)}/v={version}")
     return version
 
 
