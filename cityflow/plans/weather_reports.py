@@ -3,7 +3,7 @@ weather next to transit punctuality."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityflow.functions import json as J
@@ -92,12 +92,13 @@ def forecast_revision_spread(vintages: DataFrame) -> DataFrame:
 def forecast_error_by_lead(vintages: DataFrame) -> DataFrame:
     """Temperature forecast error by lead day against the latest forecast of the same hour.
 
-    The latest forecast is found with a window over each hour's vintages (the staging order), so
-    the vintages are not joined back to the staging table.
+    The latest forecast per hour is an aggregate (partially combined map-side, so an hour with
+    very many vintages costs no more than others), joined back on the hour; the per-hour table has
+    one row per forecast hour, so adaptive execution can broadcast it when it is small.
     """
-    latest = F.min_by("temperature_c", _stg_order_key()).over(Window.partitionBy("recorded_at"))
-    rows = vintages.withColumn("_latest", latest).where(
-        F.col("temperature_c").isNotNull() & F.col("_latest").isNotNull()
+    latest = vintages.groupBy("recorded_at").agg(F.min_by("temperature_c", _stg_order_key()).alias("_latest"))
+    rows = vintages.where(F.col("temperature_c").isNotNull()).join(
+        latest.where(F.col("_latest").isNotNull()), "recorded_at"
     )
     rows = rows.select(
         F.floor(F.col("lead_hours") / 24).cast("bigint").alias("lead_day"),
