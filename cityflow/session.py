@@ -19,7 +19,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Raw rows hold whole API responses (up to tens of MB each); smaller vectorized reader batches
     # bound the memory one batch of payload text takes.
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
 }
 
 
