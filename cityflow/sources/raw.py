@@ -50,17 +50,16 @@ def spread_payloads(df: DataFrame, min_partitions: int | None = None) -> DataFra
     large table), the plan is returned unchanged and no shuffle is added.
     """
     spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if splits >= target:
         return df
     return df.repartition(target)
 
 
-def distinct_envelopes(df: DataFrame) -> DataFrame:
-    """Exact duplicate envelope rows (a repeated insert) counted once."""
-    return df.dropDuplicates(["ingested_at", "source", "raw_data"])
-
-
 def payload_digest(raw: str = "raw_data") -> F.Column:
     """Lower-case hex SHA-256 of the payload's UTF-8 bytes: a compact identity for the payload."""
     return F.sha2(F.col(raw).cast("binary"), 256)

@@ -185,3 +185,19 @@ def test_daily_feed_coverage_has_every_day(spark, sf):
     total = cov.agg(F.sum("transit_updates")).first()[0]
     staged = jobs.stg_transit(spark, sf).where("recorded_at >= '2026-03-01' and recorded_at < '2026-03-24'").count()
     assert total == staged
+
+
+def test_read_landing_folder(spark, tmp_path):
+    # Made-up saved responses in a landing folder, one valid and one cut off per feed folder.
+    for feed, good in [("transit", b'\xef\xbb\xbf{"Entities": []}'), ("incidents", b"[]")]:
+        folder = tmp_path / "landing" / feed / "dt=2026-04-06"
+        folder.mkdir(parents=True)
+        (folder / "ok.json").write_bytes(good)
+        (folder / "cut.json").write_bytes(b'{"Entities": [')
+    listing = L.read_landing(spark, str(tmp_path / "landing"))
+    assert listing.columns == L.LISTING_COLUMNS
+    classified = L.classify(listing)
+    ok = {(r.source, r.raw_data) for r in L.accepted_envelopes(classified).collect()}
+    assert ok == {("511_transit", '{"Entities": []}'), ("sf_311", "[]")}
+    bad = {(r.feed, r.reason) for r in L.rejected_files(classified).collect()}
+    assert bad == {("transit", "invalid_json"), ("incidents", "invalid_json")}
