@@ -269,6 +269,10 @@ def weather_pull_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return WR.weather_pull_completeness(_raw(spark, data_dir, WEATHER_RAW))
 
 
+def weather_feed_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return WR.weather_feed_lag(_raw(spark, data_dir, WEATHER_RAW))
+
+
 # ------------------------------------------------------------------ feed reports
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityflow.functions import json as J
-from cityflow.sources.raw import INCIDENTS_SOURCE, TRANSIT_SOURCE, WEATHER_SOURCE
+from cityflow.sources.raw import INCIDENTS_SOURCE, TRANSIT_SOURCE, WEATHER_SOURCE, spread_payloads
 
 # The project's column assertions: model -> columns that must not be NULL.
 NOT_NULL_RULES = {
@@ -81,7 +81,7 @@ def check_report(
     return out.select(*REPORT_COLUMNS[:-1], (F.col("failures") == 0).alias("passed"))
 
 
-# Payload shape contract per feed tag: (path, required kind) pairs the staging models rely on.
+# Payload shape rules per feed tag: (path, required kind) pairs the staging models rely on.
 PAYLOAD_SHAPES = {
     WEATHER_SOURCE: [("$.current_weather", "OBJECT"), ("$.hourly", "OBJECT")],
     TRANSIT_SOURCE: [("$.Entities", "ARRAY")],
@@ -90,14 +90,20 @@ PAYLOAD_SHAPES = {
 
 
 def payload_problems(raw: DataFrame, shapes: Sequence[tuple[str, str]]) -> DataFrame:
-    """Shape failures of each envelope: 'missing' when the key is absent, 'wrong_kind' otherwise."""
-    v = J.parse("raw_data")
+    """Shape failures of each envelope: 'missing' when the key is absent, 'wrong_kind' otherwise.
+
+    Each payload is parsed once; only the container kinds at the checked paths leave the parse.
+    """
+    parsed = spread_payloads(raw).select("ingested_at", "source", J.parse("raw_data").alias("_v"))
+    kinds = parsed.select(
+        "ingested_at", "source", *[J.kind(J.node("_v", path)).alias(f"_k{i}") for i, (path, _) in enumerate(shapes)]
+    )
     checks = []
-    for path, want in shapes:
-        x = J.node(v, path)
-        problem = F.when(x.isNull(), F.lit("missing")).when(~J.kind(x).startswith(want), F.lit("wrong_kind"))
+    for i, (path, want) in enumerate(shapes):
+        k = F.col(f"_k{i}")
+        problem = F.when(k.isNull(), F.lit("missing")).when(~k.startswith(want), F.lit("wrong_kind"))
         checks.append(F.struct(F.lit(path).alias("path"), problem.alias("problem")))
-    rows = raw.select("ingested_at", "source", F.explode(F.array(*checks)).alias("_check"))
+    rows = kinds.select("ingested_at", "source", F.explode(F.array(*checks)).alias("_check"))
     rows = rows.select("ingested_at", "source", "_check.path", "_check.problem")
     return rows.where(F.col("problem").isNotNull())
 

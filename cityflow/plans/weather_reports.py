@@ -157,3 +157,33 @@ def weather_pull_completeness(raw: DataFrame) -> DataFrame:
         F.aggregate(missing_per_position, F.lit(0).cast("bigint"), lambda acc, x: acc + x).alias("null_value_count"),
     )
     return out.dropDuplicates(["ingested_at", "payload_sha256"]).drop("payload_sha256")
+
+
+def weather_feed_lag(raw: DataFrame) -> DataFrame:
+    """Freshness of each distinct weather pull: the observation time of its current conditions,
+    how far storage lagged behind it, and the span of forecast hours it carries.
+
+    ``current_weather.time`` and the forecast times are read leniently (text that is not
+    'YYYY-MM-DDTHH:MM' gives NULL), since this report must describe broken pulls too.
+    """
+    env = spread_payloads(raw).select(
+        "ingested_at", payload_digest().alias("payload_sha256"), J.parse("raw_data").alias("v")
+    )
+    times = J.array("v", "$.hourly.time")
+    parsed = F.transform(times, lambda t: F.try_to_timestamp(J.text(t), F.lit("yyyy-MM-dd'T'HH:mm")))
+    out = env.select(
+        "ingested_at",
+        "payload_sha256",
+        F.try_to_timestamp(J.text("v", "$.current_weather.time"), F.lit("yyyy-MM-dd'T'HH:mm")).alias("current_weather_time"),
+        parsed.alias("_hours"),
+    )
+    out = out.select(
+        "ingested_at",
+        "payload_sha256",
+        "current_weather_time",
+        ((F.unix_micros("ingested_at") - F.unix_micros("current_weather_time")) / F.lit(60_000_000.0)).alias("lag_minutes"),
+        F.array_min("_hours").alias("first_forecast_hour"),
+        F.array_max("_hours").alias("last_forecast_hour"),
+        F.coalesce(F.size("_hours"), F.lit(0)).cast("bigint").alias("hour_count"),
+    )
+    return out.dropDuplicates(["ingested_at", "payload_sha256"]).drop("payload_sha256")

@@ -22,7 +22,7 @@ def stream_payload_checks(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start a stream checking each arriving envelope against its feed's payload shape contract.
+    """Start a stream checking each arriving envelope against its feed's payload shape rules.
 
     ``raw_streams`` maps a feed tag to that feed's raw stream; the envelope's own tag selects the
     shapes it is checked against.
