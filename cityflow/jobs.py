@@ -237,6 +237,11 @@ def incident_reopened(spark: SparkSession, data_dir: str) -> DataFrame:
     return IR.incident_reopened(IR.incident_scd2(versions))
 
 
+def incident_resolution_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    versions = S.incident_record_versions(_raw(spark, data_dir, INCIDENTS_RAW), updates=True)
+    return IR.incident_resolution_hours(versions)
+
+
 def incident_id_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return IR.incident_id_repeats(S.incident_record_versions(_raw(spark, data_dir, INCIDENTS_RAW)))
 

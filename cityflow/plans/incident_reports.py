@@ -251,3 +251,37 @@ def incident_id_repeats(versions: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("status")).alias("statuses"),
     )
     return grouped.where(F.col("record_count") >= 2)
+
+
+def incident_resolution_hours(versions: DataFrame) -> DataFrame:
+    """Hours from request to resolution per neighborhood and service, from the update time of the
+    first version seen closed (the record's own ``updated_datetime``, not the pull time).
+
+    ``versions`` must carry ``updated_datetime`` (``incident_record_versions(raw, updates=True)``).
+    Each request's current neighborhood, service and request time (the staging winner's) and its
+    first closed version come from one aggregation over the version history.
+    """
+    current = F.min_by(F.struct("neighborhood", "service_name", "requested_datetime"), _stg_order_key())
+    closed = M.is_closed("status")
+    first_closed_key = F.struct(
+        ~F.coalesce(closed, F.lit(False)),
+        F.col("ingested_at").isNull(),
+        F.col("ingested_at"),
+        F.col("updated_datetime").isNull(),
+        F.col("updated_datetime"),
+    )
+    per_request = versions.groupBy("service_request_id").agg(
+        current.alias("_cur"),
+        F.min_by(F.when(closed, F.col("updated_datetime")), first_closed_key).alias("_resolved_at"),
+    )
+    rows = per_request.select(
+        F.col("_cur.neighborhood").alias("neighborhood"),
+        F.col("_cur.service_name").alias("service_name"),
+        T.hours_between("_resolved_at", "_cur.requested_datetime").alias("_hours"),
+    ).where(F.col("neighborhood").isNotNull() & F.col("service_name").isNotNull())
+    return rows.groupBy("neighborhood", "service_name").agg(
+        F.count(F.lit(1)).alias("request_count"),
+        F.count("_hours").alias("resolved_count"),
+        F.avg("_hours").alias("avg_resolution_hours"),
+        F.max("_hours").alias("max_resolution_hours"),
+    )

@@ -189,12 +189,13 @@ def weather_forecast_vintages(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- incidents
 
 
-def flatten_incidents(raw: DataFrame, history: bool = False) -> DataFrame:
+def flatten_incidents(raw: DataFrame, history: bool = False, updates: bool = False) -> DataFrame:
     """Every record of every incident envelope whose payload is a top-level array, typed.
 
     Text fields are scalar text (NULL for missing, null, object or array); the request time parses
     strictly as UTC; coordinates are lenient doubles. Records without an id are dropped. The
-    staged ``source`` is the record's channel, not the envelope tag.
+    staged ``source`` is the record's channel, not the envelope tag. With ``updates``, rows also
+    carry ``updated_datetime`` (the record's last-update time, read leniently).
     """
     ident = ["payload_sha256"] if history else []
     v = _parsed(raw, history)
@@ -213,6 +214,7 @@ def flatten_incidents(raw: DataFrame, history: bool = False) -> DataFrame:
         J.text("r", "$.source").alias("source"),
         "ingested_at",
         *([*ident, "record_pos"] if history else []),
+        *([F.try_to_timestamp(J.text("r", "$.updated_datetime"), F.lit(INCIDENT_TIME_FORMAT)).alias("updated_datetime")] if updates else []),
     )
 
 
@@ -221,8 +223,8 @@ def stg_incidents(raw: DataFrame) -> DataFrame:
     return latest_by(flatten_incidents(raw), INCIDENT_KEY, ties=INCIDENT_TIES).select(*INCIDENT_COLUMNS)
 
 
-def incident_record_versions(raw: DataFrame) -> DataFrame:
+def incident_record_versions(raw: DataFrame, updates: bool = False) -> DataFrame:
     """Every record of every distinct incident envelope, typed, before latest-wins."""
-    rows = flatten_incidents(raw, history=True)
+    rows = flatten_incidents(raw, history=True, updates=updates)
     rows = rows.dropDuplicates(["ingested_at", "payload_sha256", "record_pos"])
-    return rows.select(*INCIDENT_COLUMNS)
+    return rows.select(*INCIDENT_COLUMNS, *(["updated_datetime"] if updates else []))
