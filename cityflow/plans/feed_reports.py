@@ -13,7 +13,7 @@ from cityflow.functions import json as J
 from cityflow.functions import time as T
 from cityflow.operators.sequence import next_value, with_date_bucket
 from cityflow.operators.spine import time_spine
-from cityflow.sources.raw import INCIDENTS_SOURCE, TRANSIT_SOURCE, WEATHER_SOURCE, payload_digest, spread_payloads
+from cityflow.sources.raw import INCIDENTS_SOURCE, TRANSIT_SOURCE, WEATHER_SOURCE, payload_key, spread_payloads
 
 # Polling cadence and grace period per feed tag, in minutes.
 FEED_CADENCE_MINUTES = {
@@ -31,11 +31,12 @@ INCIDENT_PULL_LIMIT = 50_000
 
 
 def _digested(raw: DataFrame) -> DataFrame:
-    """Envelope metadata with the payload replaced by its digest and byte length (computed map-side)."""
+    """Envelope metadata with the payload replaced by its SHA-256 (32 bytes) and byte length,
+    computed map-side, so shuffles carry digests instead of payloads."""
     return raw.select(
         "ingested_at",
         "source",
-        payload_digest().alias("payload_sha256"),
+        payload_key().alias("payload_sha256"),
         F.octet_length("raw_data").cast("bigint").alias("payload_bytes"),
     )
 
@@ -51,7 +52,15 @@ def duplicate_envelopes(raw: DataFrame) -> DataFrame:
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
     )
-    return grouped.where(F.col("copies") > 1)
+    grouped = grouped.where(F.col("copies") > 1)
+    return grouped.select(
+        "source",
+        F.lower(F.hex("payload_sha256")).alias("payload_sha256"),
+        "copies",
+        "ingest_times",
+        "first_ingested_at",
+        "last_ingested_at",
+    )
 
 
 def pull_size_daily(raw: DataFrame) -> DataFrame:
@@ -146,7 +155,7 @@ def incident_pull_audit(raw: DataFrame, limit: int = INCIDENT_PULL_LIMIT) -> Dat
     env = spread_payloads(raw).select(
         "ingested_at",
         "source",
-        payload_digest().alias("payload_sha256"),
+        payload_key().alias("payload_sha256"),
         J.array(J.parse("raw_data"), "$").alias("_records"),
     )
     env = env.select(

@@ -10,7 +10,7 @@ from cityflow.functions import json as J
 from cityflow.functions import measures as M
 from cityflow.functions import time as T
 from cityflow.plans.staging import WEATHER_MEASURES, WEATHER_TIES
-from cityflow.sources.raw import payload_digest, spread_payloads
+from cityflow.sources.raw import payload_key, spread_payloads
 
 
 def weather_daily_summary(weather: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def weather_pull_completeness(raw: DataFrame) -> DataFrame:
     Computed per envelope with array functions; the forecast arrays are not exploded.
     """
     env = spread_payloads(raw).select(
-        "ingested_at", payload_digest().alias("payload_sha256"), J.parse("raw_data").alias("v")
+        "ingested_at", payload_key().alias("payload_sha256"), J.parse("raw_data").alias("v")
     )
     names = list(WEATHER_MEASURES)
     arrays = env.select(
@@ -167,7 +167,7 @@ def weather_feed_lag(raw: DataFrame) -> DataFrame:
     'YYYY-MM-DDTHH:MM' gives NULL), since this report must describe broken pulls too.
     """
     env = spread_payloads(raw).select(
-        "ingested_at", payload_digest().alias("payload_sha256"), J.parse("raw_data").alias("v")
+        "ingested_at", payload_key().alias("payload_sha256"), J.parse("raw_data").alias("v")
     )
     times = J.array("v", "$.hourly.time")
     parsed = F.transform(times, lambda t: F.try_to_timestamp(J.text(t), F.lit("yyyy-MM-dd'T'HH:mm")))

@@ -61,5 +61,11 @@ def spread_payloads(df: DataFrame, min_partitions: int | None = None) -> DataFra
 
 
 def payload_digest(raw: str = "raw_data") -> F.Column:
-    """Lower-case hex SHA-256 of the payload's UTF-8 bytes: a compact identity for the payload."""
+    """Lower-case hex SHA-256 of the payload's UTF-8 bytes, as reported to users."""
     return F.sha2(F.col(raw).cast("binary"), 256)
+
+
+def payload_key(raw: str = "raw_data") -> F.Column:
+    """The payload's SHA-256 as 32 raw bytes: an exact identity that travels with shuffled rows
+    at half the size of its hex text."""
+    return F.unhex(payload_digest(raw))
