@@ -32,8 +32,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a raw envelope table with the fixed envelope schema."""
-    return spark.read.schema(RAW_SCHEMA).parquet(path)
+    """Scan a raw envelope table with the fixed envelope schema.
+
+    Works for a single file and for a table partitioned by ``source`` and ingest date (as written
+    by ``append_raw``); partition columns come back as envelope columns, in envelope order.
+    """
+    return spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_SCHEMA.fieldNames())
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -130,3 +130,17 @@ def test_append_raw_rejects_null_fields(spark):
     df = spark.createDataFrame([("p", "sf_311", None, "[]")], "path string, source string, ingested_at timestamp, raw_data string")
     with pytest.raises(Exception):
         L.append_raw(df, f"{root}/raw")
+
+
+def test_landed_files_round_trip_into_staging(spark, data_root):
+    listing = spark.read.parquet(table_path(f"{data_root}/sf0.001", "landed_files"))
+    envelopes = L.accepted_envelopes(L.classify(listing))
+    root = tempfile.mkdtemp(prefix="raw-")
+    L.append_raw(envelopes, f"{root}/raw")
+    stored = read_raw(spark, f"{root}/raw")
+    assert rows_of(stored) == rows_of(envelopes.select("ingested_at", "source", "raw_data"))
+    transit = stored.where(F.col("source") == "511_transit")
+    direct = envelopes.where(F.col("source") == "511_transit").select("ingested_at", "source", "raw_data")
+    assert rows_of(S.stg_transit(transit)) == rows_of(S.stg_transit(direct))
+    partitions = {p.name for p in __import__("pathlib").Path(f"{root}/raw").iterdir() if p.is_dir()}
+    assert partitions <= {"source=511_transit", "source=open_meteo", "source=sf_311"}
