@@ -380,15 +380,22 @@ def ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merge_daily(spark: SparkSession, data_dir: str, table: str, feed: str) -> DataFrame:
-    """Merge a raw table into a fresh current table one UTC ingest date at a time."""
+    """Merge a raw table into a fresh current table one UTC ingest date at a time.
+
+    The raw table is parsed once into typed rows partitioned by ingest date; each day's batch then
+    reads only its own partition, so the cost stays linear in the number of days.
+    """
     root = new_run_folder(spark, f"merge-{feed}")
-    raw = _raw(spark, data_dir, table)
-    day = F.to_date("ingested_at")
-    days = sorted(r.d for r in raw.select(day.alias("d")).distinct().collect() if r.d is not None)
+    staged_root = f"{root}/_staged"
+    spec = SL.SPECS[feed]
+    day = F.coalesce(F.to_date("ingested_at").cast("string"), F.lit("none"))
+    typed = SL.FLATTEN[feed](_raw(spark, data_dir, table)).select(*spec.columns)
+    typed.withColumn("ingest_day", day).write.partitionBy("ingest_day").parquet(staged_root)
+    staged = spark.read.schema(spec.schema).parquet(staged_root)
+    days = sorted(r.ingest_day for r in spark.read.parquet(staged_root).select("ingest_day").distinct().collect())
     for d in days:
-        SL.merge_pulls(spark, root, feed, raw.where(day == F.lit(d)))
-    SL.merge_pulls(spark, root, feed, raw.where(F.col("ingested_at").isNull()))
-    return SL.current_table(spark, root, feed)
+        SL.merge_staged(spark, root, feed, spark.read.parquet(staged_root).where(F.col("ingest_day") == d).select(*spec.columns))
+    return SL.current_table(spark, root, feed) if days else staged.limit(0)
 
 
 def merge_transit_pulls(spark: SparkSession, data_dir: str) -> DataFrame:

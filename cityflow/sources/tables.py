@@ -102,11 +102,15 @@ def write_partitions(df: DataFrame, base: str, partition_col: str) -> dict[str,
 
     Returns {partition value: folder} for the folders written (listed from storage, not
     computed with another pass over the data). The partition column itself is not stored.
+
+    Rows are rebalanced on the partition value first, so each partition gets files of the
+    advisory size instead of one small file from every task; adaptive execution splits a
+    partition that holds much more data than the others across several files.
     """
     keyed = df.withColumn("p", F.coalesce(F.col(partition_col).cast("string"), F.lit(NULL_PARTITION)))
     if partition_col != "p":
         keyed = keyed.drop(partition_col)
-    keyed.write.mode("overwrite").partitionBy("p").parquet(base)
+    keyed.hint("rebalance", "p").write.mode("overwrite").partitionBy("p").parquet(base)
     names = _child_folders(df.sparkSession, base, "p=")
     return {n[2:]: f"{base}/{n}" for n in names}
 

@@ -178,14 +178,19 @@ def incident_fact_builder(root: str) -> Callable:
     return build
 
 
-def merge_pulls(spark: SparkSession, root: str, feed: str, raw_batch: DataFrame, facts: bool = False) -> list[str]:
-    """Merge one batch of raw envelope rows of ``feed`` into the current table under ``root``."""
+def merge_staged(spark: SparkSession, root: str, feed: str, staged: DataFrame, facts: bool = False) -> list[str]:
+    """Merge one batch of already flattened rows of ``feed`` into the current table under ``root``."""
     derived = None
     if facts and feed == "transit":
         derived = {"fact_transit_performance": transit_fact_builder()}
     elif facts and feed == "incidents":
         derived = {"fact_incident_trends": incident_fact_builder(root)}
-    return merge_batch(spark, root, SPECS[feed], FLATTEN[feed](raw_batch), derived)
+    return merge_batch(spark, root, SPECS[feed], staged, derived)
+
+
+def merge_pulls(spark: SparkSession, root: str, feed: str, raw_batch: DataFrame, facts: bool = False) -> list[str]:
+    """Merge one batch of raw envelope rows of ``feed`` into the current table under ``root``."""
+    return merge_staged(spark, root, feed, FLATTEN[feed](raw_batch), facts)
 
 
 def current_table(spark: SparkSession, root: str, feed: str) -> DataFrame:
