@@ -48,15 +48,13 @@ def _log_path(root: str) -> str:
     return f"{root}/_log"
 
 
-def _committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Published version ids, newest first (only manifests whose write committed)."""
-    names = sorted(_child_folders(spark, _log_path(root), "v="), reverse=True)
-    out = []
-    for name in names:
+def _newest_version(spark: SparkSession, root: str) -> str | None:
+    """The newest version id whose manifest write committed, or None."""
+    for name in sorted(_child_folders(spark, _log_path(root), "v="), reverse=True):
         marker, fs = _fs(spark, f"{_log_path(root)}/{name}/_SUCCESS")
         if fs.exists(marker):
-            out.append(name[2:])
-    return out
+            return name[2:]
+    return None
 
 
 def current_manifest(spark: SparkSession, root: str) -> dict[str, dict[str | None, str]]:
@@ -65,10 +63,10 @@ def current_manifest(spark: SparkSession, root: str) -> dict[str, dict[str | Non
     A manifest holds one row per partition folder of each table, so it is small enough to fetch
     to the driver to list the folders to read.
     """
-    versions = _committed_versions(spark, root)
-    if not versions:
+    version = _newest_version(spark, root)
+    if version is None:
         return {}
-    rows = spark.read.schema(LOG_SCHEMA).parquet(f"{_log_path(root)}/v={versions[0]}").collect()
+    rows = spark.read.schema(LOG_SCHEMA).parquet(f"{_log_path(root)}/v={version}").collect()
     out: dict[str, dict[str | None, str]] = {}
     for r in rows:
         out.setdefault(r.table_name, {})[r.partition] = r.path
