@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
 # The envelope shared by all three feeds. Every field is required when appending.
 RAW_SCHEMA = StructType(
@@ -31,13 +33,41 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, path: str) -> DataFrame:
+def _is_partitioned(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
+        return False
+    return any(st.isDirectory() and "=" in st.getPath().getName() for st in fs.listStatus(hpath))
+
+
+def read_raw(
+    spark: SparkSession,
+    path: str,
+    since: dt.date | None = None,
+    until: dt.date | None = None,
+) -> DataFrame:
     """Scan a raw envelope table with the fixed envelope schema.
 
     Works for a single file and for a table partitioned by ``source`` and ingest date (as written
     by ``append_raw``); partition columns come back as envelope columns, in envelope order.
+    ``since`` and ``until`` keep envelopes ingested on those UTC dates, inclusive; on a
+    partitioned table they prune ingest-date partitions instead of scanning them.
     """
-    return spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_SCHEMA.fieldNames())
+    if since is None and until is None:
+        return spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_SCHEMA.fieldNames())
+    if _is_partitioned(spark, path):
+        df = spark.read.schema(StructType([*RAW_SCHEMA.fields, StructField("ingest_date", DateType())])).parquet(path)
+        day = F.col("ingest_date")
+    else:
+        df = spark.read.schema(RAW_SCHEMA).parquet(path)
+        day = F.to_date("ingested_at")
+    if since is not None:
+        df = df.where(day >= F.lit(since))
+    if until is not None:
+        df = df.where(day <= F.lit(until))
+    return df.select(*RAW_SCHEMA.fieldNames())
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

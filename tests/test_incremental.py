@@ -144,3 +144,20 @@ def test_landed_files_round_trip_into_staging(spark, data_root):
     assert rows_of(S.stg_transit(transit)) == rows_of(S.stg_transit(direct))
     partitions = {p.name for p in __import__("pathlib").Path(f"{root}/raw").iterdir() if p.is_dir()}
     assert partitions <= {"source=511_transit", "source=open_meteo", "source=sf_311"}
+
+
+def test_raw_reads_prune_ingest_dates(spark, data_root):
+    listing = spark.read.parquet(table_path(f"{data_root}/sf0.001", "landed_files"))
+    envelopes = L.accepted_envelopes(L.classify(listing))
+    root = tempfile.mkdtemp(prefix="raw-")
+    L.append_raw(envelopes, f"{root}/raw")
+    days = sorted(r.d for r in envelopes.select(F.to_date("ingested_at").alias("d")).distinct().collect())
+    first = days[0]
+    pruned = read_raw(spark, f"{root}/raw", since=first, until=first)
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ingest_date" in plan
+    want = envelopes.where(F.to_date("ingested_at") == F.lit(first)).select("ingested_at", "source", "raw_data")
+    assert rows_of(pruned) == rows_of(want)
+    single = read_raw(spark, table_path(f"{data_root}/sf0.001", "transit_raw"), since=first, until=first)
+    whole = read_raw(spark, table_path(f"{data_root}/sf0.001", "transit_raw"))
+    assert rows_of(single) == rows_of(whole.where(F.to_date("ingested_at") == F.lit(first)))
