@@ -41,8 +41,3 @@ def most_frequent(value: str) -> Column:
     An aggregate (``mode``) with partial aggregation, so a hot key is combined map-side.
     """
     return F.mode(F.col(value), True)
-
-
-def first_by_order(value: str, order: Sequence[Column]) -> Column:
-    """``value`` of the row that sorts first under ``order`` in a group (an aggregate)."""
-    return F.min_by(F.col(value), F.struct(*order))

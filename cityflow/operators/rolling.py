@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
@@ -17,9 +17,5 @@ def trailing_days(groups: Sequence[str], date_col: str = "date", days: int = 7):
     return Window.partitionBy(*groups).orderBy(F.unix_date(F.col(date_col))).rangeBetween(-(days - 1), 0)
 
 
-def trailing_sum(df: DataFrame, groups: Sequence[str], value: str, name: str, date_col: str = "date", days: int = 7) -> DataFrame:
-    return df.withColumn(name, F.sum(value).over(trailing_days(groups, date_col, days)))
-
-
 def trailing(column: Column, groups: Sequence[str], date_col: str = "date", days: int = 7) -> Column:
     return column.over(trailing_days(groups, date_col, days))

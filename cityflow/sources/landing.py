@@ -22,7 +22,7 @@ FEED_SOURCES = {
 
 LISTING_COLUMNS = ["path", "modification_time", "length", "content"]
 ENVELOPE_COLUMNS = ["path", "source", "ingested_at", "raw_data"]
-REJECT_COLUMNS = ["path", "feed", "reason"]
+REJECT_COLUMNS = ["path", "feed", "reason", "length"]
 
 # JSON white space (RFC 8259): space, tab, line feed, carriage return.
 _JSON_BLANK = r"^[ \t\n\r]*$"
@@ -83,13 +83,13 @@ def classify(listing: DataFrame) -> DataFrame:
 
 def accepted_envelopes(classified: DataFrame) -> DataFrame:
     """Accepted files as envelopes: path, feed tag, ingest time (file landing time), text as stored."""
-    ok = classified.where(F.col("reason").isNull())
-    return ok.select("path", "source", F.col("modification_time").alias("ingested_at"), "raw_data")
+    ok = classified.where(F.col("reason").isNull()).withColumn("ingested_at", F.col("modification_time"))
+    return ok.select(*ENVELOPE_COLUMNS)
 
 
 def rejected_files(classified: DataFrame) -> DataFrame:
     """Files that cannot be stored, with the reason and the file's byte length."""
-    return classified.where(F.col("reason").isNotNull()).select("path", "feed", "reason", "length")
+    return classified.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
 def require_envelope_fields(envelopes: DataFrame) -> DataFrame:
