@@ -124,8 +124,8 @@ def transit_weekday_hour_profile(transit: DataFrame, calendar: DataFrame) -> Dat
     p = M.punctuality()
     cal = calendar.select("date_hour", "day_of_week_num", "hour", "day_of_week")
     rows = _calendar_hours(_with_delay(transit, "recorded_at"), cal)
-    return rows.groupBy("day_of_week_num", "hour").agg(
-        F.first("day_of_week").alias("day_of_week"),
+    # The day name follows from the day number, so grouping by it adds no groups.
+    return rows.groupBy("day_of_week_num", "hour", "day_of_week").agg(
         p["stop_update_count"].alias("stop_update_count"),
         p["avg_delay_seconds"].alias("avg_delay_seconds"),
         p["on_time_pct"].alias("on_time_pct"),
