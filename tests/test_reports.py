@@ -201,3 +201,27 @@ def test_read_landing_folder(spark, tmp_path):
     assert ok == {("511_transit", '{"Entities": []}'), ("sf_311", "[]")}
     bad = {(r.feed, r.reason) for r in L.rejected_files(classified).collect()}
     assert bad == {("transit", "invalid_json"), ("incidents", "invalid_json")}
+
+
+def test_pull_audit_flags_empty_and_capped_pulls(spark):
+    from cityflow.plans import feed_reports as FR
+    from fixtures import INCIDENT_PULLS
+
+    raw = raw_frame(spark, INCIDENTS_SOURCE, INCIDENT_PULLS)
+    got = sorted((r.record_count, r.is_empty, r.maybe_truncated) for r in FR.incident_pull_audit(raw.unionByName(raw), limit=5).collect())
+    assert got == [(0, True, False), (2, False, False), (5, False, True)]
+
+
+def test_daily_extract_cutoff_is_inclusive_and_truncated_to_the_second(spark):
+    as_of = dt.datetime(2026, 4, 7, 2, 0, 0, 900_000, tzinfo=dt.timezone.utc)
+    rows = [
+        ("a", dt.datetime(2026, 4, 6, 2, 0, 0)),
+        ("b", dt.datetime(2026, 4, 6, 1, 59, 59, 999_000)),
+        ("c", dt.datetime(2026, 4, 8, 0, 0, 0)),
+    ]
+    incidents = spark.createDataFrame(rows, "service_request_id string, requested_datetime timestamp")
+    for c in S.INCIDENT_COLUMNS[2:]:
+        incidents = incidents.withColumn(c, F.lit(None).cast("string" if c not in ("latitude", "longitude", "ingested_at") else ("double" if c != "ingested_at" else "timestamp")))
+    got = [r.service_request_id for r in IR.incident_daily_pull(incidents, as_of=as_of, hours=24, limit=10).collect()]
+    assert got == ["a", "c"]
+    assert [r.service_request_id for r in IR.incident_daily_pull(incidents, as_of=as_of, limit=1).collect()] == ["a"]
