@@ -161,3 +161,21 @@ def test_raw_reads_prune_ingest_dates(spark, data_root):
     single = read_raw(spark, table_path(f"{data_root}/sf0.001", "transit_raw"), since=first, until=first)
     whole = read_raw(spark, table_path(f"{data_root}/sf0.001", "transit_raw"))
     assert rows_of(single) == rows_of(whole.where(F.to_date("ingested_at") == F.lit(first)))
+
+
+def test_late_older_pull_never_replaces_newer_rows(spark):
+    from conftest import raw_frame
+    from fixtures import TRANSIT_PULLS
+
+    pulls = list(TRANSIT_PULLS.items())
+    newer = raw_frame(spark, "511_transit", dict(pulls[1:2]))
+    older = raw_frame(spark, "511_transit", dict(pulls[0:1]))
+    root = tempfile.mkdtemp(prefix="late-")
+    SL.merge_pulls(spark, root, "transit", newer)
+    SL.merge_pulls(spark, root, "transit", older)
+    after = rows_of(SL.current_table(spark, root, "transit"))
+    assert after == rows_of(S.stg_transit(newer.unionByName(older)))
+    t1_s2 = [r for r in after if r[0] == "t1" and r[2] == "s2"]
+    assert [r[3] for r in t1_s2] == [300]
+    SL.merge_pulls(spark, root, "transit", older)
+    assert rows_of(SL.current_table(spark, root, "transit")) == after
