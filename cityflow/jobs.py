@@ -56,26 +56,32 @@ def _incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stg_transit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged transit stop updates: one row per trip, stop and report time, newest pull wins."""
     return _transit(spark, data_dir)
 
 
 def stg_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged weather: one row per forecast hour, newest pull wins."""
     return _weather(spark, data_dir)
 
 
 def stg_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged service requests: one row per request, newest pull wins."""
     return _incidents(spark, data_dir)
 
 
 def transit_update_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stop update of every distinct transit envelope, typed, before latest-wins."""
     return S.transit_update_versions(_raw(spark, data_dir, TRANSIT_RAW))
 
 
 def weather_forecast_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forecast hour of every distinct weather envelope, with its lead time in hours."""
     return S.weather_forecast_vintages(_raw(spark, data_dir, WEATHER_RAW))
 
 
 def incident_record_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of every distinct incident envelope, typed, before latest-wins."""
     return S.incident_record_versions(_raw(spark, data_dir, INCIDENTS_RAW))
 
 
@@ -83,27 +89,33 @@ def incident_record_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly UTC calendar dimension with weekend and rush-hour flags."""
     configure(spark)
     return W.dim_date(spark)
 
 
 def dim_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each observed route with its first and last report time."""
     return W.dim_route(_transit(spark, data_dir))
 
 
 def dim_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each observed stop with its most frequently observed route and first and last report time."""
     return W.dim_stop(_transit(spark, data_dir))
 
 
 def dim_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per neighborhood (exact text): mean coordinates over known values and the request count."""
     return W.dim_neighborhood(_incidents(spark, data_dir))
 
 
 def fact_transit_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly punctuality per route over stop updates with a known arrival delay."""
     return W.fact_transit_performance(_transit(spark, data_dir))
 
 
 def fact_incident_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily request counts per neighborhood and service, with open and closed counts."""
     return W.fact_incident_trends(_incidents(spark, data_dir))
 
 
@@ -111,76 +123,94 @@ def fact_incident_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def network_hourly_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-network punctuality per hour, counted over stop updates (not averaged over routes)."""
     return TR.network_hourly_punctuality(_transit(spark, data_dir))
 
 
 def stop_hourly_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly punctuality per stop across routes; NULL stop and NULL hour form their own groups."""
     return TR.stop_hourly_punctuality(_transit(spark, data_dir))
 
 
 def stop_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Punctuality per stop across all routes and times."""
     return TR.stop_performance(_transit(spark, data_dir))
 
 
 def route_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily punctuality per route, with early (< -60 s) and late (> 300 s) counts."""
     return TR.route_daily_performance(_transit(spark, data_dir))
 
 
 def route_rush_hour_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's punctuality in rush hours against other hours, by the calendar's flag."""
     transit = _transit(spark, data_dir)
     return TR.route_rush_hour_punctuality(transit, TR.calendar(spark))
 
 
 def transit_weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network punctuality by ISO day of week and UTC hour of day, through the calendar."""
     transit = _transit(spark, data_dir)
     return TR.transit_weekday_hour_profile(transit, TR.calendar(spark))
 
 
 def route_on_time_rolling_7day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route and day, the on-time percentage over the trailing seven calendar days."""
     return TR.route_on_time_rolling_7day(_transit(spark, data_dir))
 
 
 def top_delayed_routes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the five routes with the highest mean delay among routes with at least 20 updates."""
     return TR.top_delayed_routes_daily(_transit(spark, data_dir))
 
 
 def route_stop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations of each route at each stop, with the route's rank within its stop."""
     return TR.route_stop_counts(_transit(spark, data_dir))
 
 
 def stop_route_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops whose highest observation count is shared by two or more routes."""
     return TR.stop_route_ties(TR.route_stop_counts(_transit(spark, data_dir)))
 
 
 def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per trip: its most frequent route, reporting span, stops and delays."""
     return TR.trip_summary(_transit(spark, data_dir))
 
 
 def approx_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The punctuality fact's groups with an approximate distinct-trip count (HyperLogLog++)."""
     return TR.approx_trip_counts(_transit(spark, data_dir))
 
 
 def approx_daily_active_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct trips reporting per UTC day, with the exact stop-update count."""
     return TR.approx_daily_active_trips(_transit(spark, data_dir))
 
 
 def route_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 95th percentile arrival delay per route (rank error n / accuracy)."""
     return TR.route_delay_percentiles(_transit(spark, data_dir))
 
 
 def transit_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop updates whose arrival delay changed between pulls under the same report time."""
     return TR.transit_corrections(S.transit_update_versions(_raw(spark, data_dir, TRANSIT_RAW)))
 
 
 def transit_feed_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freshness of each distinct transit pull: header time, lag, entity and stop-update counts."""
     return TR.transit_feed_lag(_raw(spark, data_dir, TRANSIT_RAW))
 
 
 def transit_stale_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct transit pulls whose header time is not newer than one stored strictly earlier."""
     return TR.transit_stale_snapshots(_raw(spark, data_dir, TRANSIT_RAW))
 
 
 def transit_missing_route_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged transit rows whose route is unknown (failing rows of the route assertion)."""
     return Q.not_null_failures(_transit(spark, data_dir), "route_id")
 
 
@@ -188,61 +218,75 @@ def transit_missing_route_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agency_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current open, closed and unknown-status requests per responsible agency (NULL included)."""
     return IR.agency_open_backlog(_incidents(spark, data_dir))
 
 
 def neighborhood_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current open, closed and unknown-status requests per neighborhood (NULL included)."""
     return IR.neighborhood_open_backlog(_incidents(spark, data_dir))
 
 
 def incident_coordinate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of requests per neighborhood (NULL included) that carry both coordinates."""
     return IR.incident_coordinate_quality(_incidents(spark, data_dir))
 
 
 def neighborhood_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighborhood texts that differ only in Unicode composition."""
     return IR.neighborhood_name_variants(_incidents(spark, data_dir))
 
 
 def neighborhood_rolling_7day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily request counts per neighborhood with a trailing seven-day total."""
     return IR.neighborhood_rolling_7day(_incidents(spark, data_dir))
 
 
 def neighborhood_top_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most requested services per neighborhood, ties by service name."""
     return IR.neighborhood_top_services(_incidents(spark, data_dir))
 
 
 def incident_weekday_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per neighborhood on weekdays against weekends, through the calendar's hour-0 rows."""
     incidents = _incidents(spark, data_dir)
     return IR.incident_weekday_weekend(incidents, TR.calendar(spark))
 
 
 def incident_daily_pull(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests made within 24 hours before 2026-03-10 02:00 UTC, the first 50,000 in id order."""
     return IR.incident_daily_pull(_incidents(spark, data_dir))
 
 
 def incident_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request: versions seen, when, first and latest status, and when first seen closed."""
     return IR.incident_status_history(S.incident_record_versions(_raw(spark, data_dir, INCIDENTS_RAW)))
 
 
 def incident_closure_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours from request to the first pull that saw it closed, per neighborhood and service."""
     return IR.incident_closure_lag(S.incident_record_versions(_raw(spark, data_dir, INCIDENTS_RAW)))
 
 
 def incident_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status history of each request as validity intervals, one row per run of an unchanged status."""
     return IR.incident_scd2(S.incident_record_versions(_raw(spark, data_dir, INCIDENTS_RAW)))
 
 
 def incident_reopened(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests seen closed and later seen with a known, non-closed status again."""
     versions = S.incident_record_versions(_raw(spark, data_dir, INCIDENTS_RAW))
     return IR.incident_reopened(IR.incident_scd2(versions))
 
 
 def incident_resolution_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours from request to resolution per neighborhood and service, from the first closed version."""
     versions = S.incident_record_versions(_raw(spark, data_dir, INCIDENTS_RAW), updates=True)
     return IR.incident_resolution_hours(versions)
 
 
 def incident_id_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests seen in two or more records across pulls, with the distinct statuses they carried."""
     return IR.incident_id_repeats(S.incident_record_versions(_raw(spark, data_dir, INCIDENTS_RAW)))
 
 
@@ -250,31 +294,38 @@ def incident_id_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily weather from the latest forecast of each hour; every aggregate skips NULLs."""
     return WR.weather_daily_summary(_weather(spark, data_dir))
 
 
 def weather_hourly_transit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network punctuality of each hour next to that hour's latest weather forecast."""
     network = TR.network_hourly_punctuality(_transit(spark, data_dir))
     return WR.weather_hourly_transit(network, _weather(spark, data_dir))
 
 
 def precipitation_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's punctuality in wet hours (precipitation > 0) against dry hours (= 0)."""
     return WR.precipitation_punctuality(_transit(spark, data_dir), _weather(spark, data_dir))
 
 
 def forecast_revision_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the temperature forecast of each hour moved across pulls, first to latest."""
     return WR.forecast_revision_spread(S.weather_forecast_vintages(_raw(spark, data_dir, WEATHER_RAW)))
 
 
 def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature forecast error by lead day against the latest forecast of the same hour."""
     return WR.forecast_error_by_lead(S.weather_forecast_vintages(_raw(spark, data_dir, WEATHER_RAW)))
 
 
 def weather_pull_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distinct weather pull: hours, null times, short or long arrays and missing values."""
     return WR.weather_pull_completeness(_raw(spark, data_dir, WEATHER_RAW))
 
 
 def weather_feed_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freshness of each distinct weather pull and the span of forecast hours it carries."""
     return WR.weather_feed_lag(_raw(spark, data_dir, WEATHER_RAW))
 
 
@@ -289,18 +340,22 @@ def _all_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payload texts stored in more than one envelope row: repeated inserts, retries, replays."""
     return FR.duplicate_envelopes(_all_raw(spark, data_dir))
 
 
 def pull_size_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily stored responses per feed: rows, distinct payloads and UTF-8 bytes."""
     return FR.pull_size_daily(_all_raw(spark, data_dir))
 
 
 def pull_cadence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps between consecutive distinct pull times of a feed longer than its cadence plus grace."""
     return FR.pull_cadence_gaps(_all_raw(spark, data_dir))
 
 
 def daily_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar day in [start, end], how much each feed delivered; 0 where nothing came."""
     wr = _raw(spark, data_dir, WEATHER_RAW)
     tr = _raw(spark, data_dir, TRANSIT_RAW)
     ir = _raw(spark, data_dir, INCIDENTS_RAW)
@@ -308,10 +363,12 @@ def daily_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per distinct incident pull, flagging empty pulls and pulls exactly at the cap."""
     return FR.incident_pull_audit(_raw(spark, data_dir, INCIDENTS_RAW))
 
 
 def payload_shape_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored payloads lacking the keys or container kinds the staging models rely on."""
     raws = {
         WEATHER_SOURCE: _raw(spark, data_dir, WEATHER_RAW),
         TRANSIT_SOURCE: _raw(spark, data_dir, TRANSIT_RAW),
@@ -321,6 +378,7 @@ def payload_shape_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 22 column assertions over staging and warehouse models, as one suite."""
     transit = stage_once(_transit(spark, data_dir))
     weather = _weather(spark, data_dir)
     incidents = stage_once(_incidents(spark, data_dir))
@@ -336,10 +394,12 @@ def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files that cannot be stored as raw envelopes, with the reason."""
     return L.rejected_files(_classified(spark, data_dir))
 
 
 def landing_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct file contents held by two or more files, such as re-saved retries."""
     return L.landing_duplicate_files(_raw(spark, data_dir, LANDED_FILES))
 
 
@@ -361,6 +421,7 @@ def _table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full rebuild: stage each feed once and replace the six warehouse tables together."""
     root = new_run_folder(spark, "warehouse")
     return B.build_warehouse(
         spark,
@@ -399,14 +460,17 @@ def _merge_daily(spark: SparkSession, data_dir: str, table: str, feed: str) -> D
 
 
 def merge_transit_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert transit pulls day by day into a persistent current stop-update table."""
     return _merge_daily(spark, data_dir, TRANSIT_RAW, "transit")
 
 
 def merge_weather_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert weather pulls day by day into a persistent current forecast-hour table."""
     return _merge_daily(spark, data_dir, WEATHER_RAW, "weather")
 
 
 def merge_incident_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert incident pulls day by day into a persistent current request table."""
     return _merge_daily(spark, data_dir, INCIDENTS_RAW, "incidents")
 
 
@@ -418,26 +482,32 @@ def _run_latest_stream(spark: SparkSession, data_dir: str, table: str, feed: str
 
 
 def stream_latest_transit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream transit pulls into a current stop-update table kept by latest-wins."""
     return SL.current_table(spark, _run_latest_stream(spark, data_dir, TRANSIT_RAW, "transit", False), "transit")
 
 
 def stream_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream weather pulls into a current forecast-hour table kept by latest-wins."""
     return SL.current_table(spark, _run_latest_stream(spark, data_dir, WEATHER_RAW, "weather", False), "weather")
 
 
 def stream_latest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream incident pulls into a current request table kept by latest-wins."""
     return SL.current_table(spark, _run_latest_stream(spark, data_dir, INCIDENTS_RAW, "incidents", False), "incidents")
 
 
 def stream_fact_transit_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream transit pulls and keep the hourly route punctuality fact current."""
     return SL.current_fact(spark, _run_latest_stream(spark, data_dir, TRANSIT_RAW, "transit", True), "transit")
 
 
 def stream_fact_incident_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream incident pulls and keep the daily request fact current."""
     return SL.current_fact(spark, _run_latest_stream(spark, data_dir, INCIDENTS_RAW, "incidents", True), "incidents")
 
 
 def stream_payload_shape_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all three raw tables and report broken payload shapes as they arrive."""
     root = new_run_folder(spark, "shape-checks")
     streams = {
         WEATHER_SOURCE: _table_stream(spark, data_dir, WEATHER_RAW),
@@ -450,6 +520,7 @@ def stream_payload_shape_checks(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_ingest_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream landed files into raw envelope tables, each path exactly once."""
     root = new_run_folder(spark, "stream-landing")
     query = SI.stream_ingest(_table_stream(spark, data_dir, LANDED_FILES), root, f"{root}/_checkpoint")
     query.awaitTermination()
