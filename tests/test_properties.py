@@ -49,3 +49,21 @@ def test_latest_by_matches_brute_force(spark, rows):
     assert sorted((tuple(r) for r in got.collect()), key=repr) == _brute(rows)
     again = latest_by(got.unionByName(df), ["k1", "k2"], version="v", ties=["t1", "t2"])
     assert sorted((tuple(r) for r in again.collect()), key=repr) == _brute(rows)
+
+
+def test_percent_rounds_halves_away_from_zero(spark):
+    from decimal import ROUND_HALF_UP, Decimal, localcontext
+
+    from pyspark.sql import functions as F
+
+    from cityflow.functions.measures import percent_2dp
+
+    # Every n/d with d up to 80 (which includes every exact half), plus large counts.
+    pairs = [(n, d) for d in range(1, 81) for n in range(0, d + 1)]
+    pairs += [(n, 1_000_000_007) for n in (0, 1, 5_000_000, 123_456_789, 999_999_999, 1_000_000_007)]
+    df = spark.createDataFrame(pairs, "n long, d long").select("n", "d", percent_2dp(F.col("n"), F.col("d")).alias("pct"))
+    with localcontext() as ctx:
+        ctx.prec = 50
+        for r in df.collect():
+            want = (Decimal(r.n) * 100 / Decimal(r.d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+            assert Decimal(str(r.pct)).quantize(Decimal("0.01")) == want, (r.n, r.d, r.pct)
