@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from cityflow import jobs
@@ -52,9 +54,13 @@ GRAINS = {
 }
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(GRAINS))
-def test_one_row_per_key(spark, data_root, name):
-    df = getattr(jobs, name)(spark, f"{data_root}/sf0.01")
+def test_one_row_per_key(spark, data_root, name, size):
+    folder = f"{data_root}/{size}"
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {size} tables")
+    df = getattr(jobs, name)(spark, folder)
     keys = GRAINS[name]
     rows = df.select(*keys).collect()
     assert len(rows) == len({tuple(r) for r in rows})
