@@ -21,8 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
+from cityflow.llm.text import small_batches
+
 SPACE = "▁"  # stands for a space inside pieces
 CHUNK = 1 << 20  # characters of distinct words indexed at a time
+TOGETHER = 1 << 24  # characters of text whose words are encoded together
 
 
 def read_model(path: str) -> bytes:
@@ -224,17 +227,33 @@ def _vocabulary(model: bytes) -> Vocabulary:
     return _vocabularies[hash(model)]
 
 
+def _gathered(batches: Iterator[pd.DataFrame], text: str) -> Iterator[list[pd.DataFrame]]:
+    """Batches put together until they have about TOGETHER characters; more text shares more words."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += int(batch[text].str.len().sum())
+        if size >= TOGETHER:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def encode_rows(rows: DataFrame, model: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
     """``rows`` with a further column: the array of the ids of the text, empty for null or no text.
 
     An input column that has the new one's name is replaced.
     """
     rows = rows.drop(ids)
+    small_batches(rows.sparkSession)
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch[ids] = list(encode_texts(batch[text].tolist(), _vocabulary(model)))
-            yield batch
+        for held in _gathered(batches, text):
+            found = encode_texts([t for batch in held for t in batch[text]], _vocabulary(model))
+            for batch in held:
+                batch[ids] = [next(found) for _ in range(len(batch))]
+                yield batch
 
     return rows.mapInPandas(encoded, StructType([*rows.schema.fields, StructField(ids, ArrayType(IntegerType()))]))
 

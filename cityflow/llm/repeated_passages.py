@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityflow.llm import bloom, shingles
+from cityflow.llm.text import small_batches
 from cityflow.session import stage_once
 
 LEAST = 50  # words of the shortest passage
@@ -112,6 +113,7 @@ def find_passages(docs: DataFrame) -> DataFrame:
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")
+    small_batches(docs.sparkSession)
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

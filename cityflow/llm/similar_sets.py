@@ -10,7 +10,8 @@ connected by links without listing the pairs inside a family of copies:
 3. The matrix holds, for each group, the union of its members' rarest tokens. Two linked sets share
    some of these, so a group whose union overlaps a query class too little holds no link to it.
 4. Only groups that qualify are opened: their members are compared exactly with the query class,
-   block against block. Tokens known to a single group never leave step 3.
+   block against block. Each class first opens the largest group it meets, which takes the rest of
+   a family together; then all groups that still qualify are opened.
 
 Tokens are 64-bit hashes. Which tokens count as rare is read from a table of counts of fixed size;
 any fixed order gives the same links, a good one opens fewer groups.
@@ -36,7 +37,7 @@ COUNTERS = 1 << 20
 MIN_HASHES = 8
 SHARED = 3  # rare tokens that two linked sets of at least LEAST tokens have in common
 LEAST = 5
-MEMBERS = 512  # members or queries of an opened group that one task compares at a time
+MEMBERS = 128  # members or queries of an opened group that one task compares at a time
 
 _SEEDS = shingles.mix(np.arange(1, MIN_HASHES + 1, dtype=np.uint64))
 
@@ -135,15 +136,10 @@ def _leader_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     return stage_once(pairs.where(_linked(F.col("tokens"), F.col("led"))).select(F.col("node").alias("u"), F.col("leader").alias("v")), "links")
 
 
-def _qualifying(classes: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(node, group, opened): classes and the other groups whose token union may hold a link.
-
-    Also returns every class with its group.
-    """
-    grouped = classes.join(groups, "node", "left").select("node", "size", F.coalesce("label", "node").alias("group"), "rare")
-    grouped = stage_once(grouped, "grouped")
+def _shared_tokens(classes: DataFrame, groups: DataFrame) -> DataFrame:
+    """(token, node, size) of the rare tokens that more than one group has."""
+    grouped = stage_once(classes.join(groups, "node", "left").select("node", "size", F.coalesce("label", "node").alias("group"), "rare"), "grouped")
     token = grouped.select("group", F.explode("rare").alias("token"))
-    # a token that only one group has can't join two of them
     shared = stage_once(token.groupBy("token").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a <> b").select("token"), "shared_tokens")
     plane = grouped.sparkSession.sparkContext.broadcast(bloom.fill(shared))
 
@@ -152,26 +148,36 @@ def _qualifying(classes: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataF
             counts = batch.rare.map(len).to_numpy()
             tokens = np.concatenate([*batch.rare, np.zeros(0, np.int64)]).astype(np.int64)
             kept = bloom.lookup(plane.value, tokens)
-            yield pd.DataFrame({k: np.repeat(batch[k].to_numpy(), counts)[kept] for k in ("node", "size", "group")} | {"token": tokens[kept]})
-
-    tokens = stage_once(grouped.mapInPandas(keep_shared, "node long, size long, group long, token long").join(shared, "token"), "matrix")
-    members = grouped.groupBy("group").agg(F.count("*").alias("members"))
-    weight = stage_once(members, "members")
-    matrix = tokens.groupBy("token", "group").agg(F.min("size").alias("least"), F.max("size").alias("most")).join(weight, "group")
-    matrix = stage_once(matrix.select("token", F.col("group").alias("opened"), "least", "most", F.col("members").alias("opened_members")), "unions")
-    asked = tokens.join(weight, "group").join(matrix, "token")
-    # of two groups the one with fewer members asks; sizes must allow a link
-    asked = asked.where((F.struct("members", "group") < F.struct("opened_members", "opened")) & (4 * F.col("size") >= 3 * F.col("least")) & (4 * F.col("most") >= 3 * F.col("size")))
-    overlap = asked.groupBy("node", "group", "opened").agg(F.count("*").alias("n"), F.min("least").alias("least"))
-    enough = F.when(F.least("least", "size") >= LEAST, SHARED).otherwise(1)
-    sizes = grouped.select("node", "size")
-    found = overlap.join(sizes, "node").where(F.col("n") >= enough).select("node", "group", "opened")
-    return stage_once(found, "qualifying"), grouped
-
-
-def _opened_links(docs: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
+            yield pd.DataFrame({k: np.repeat(batch[k].to_numpy(), counts)[kept] for k in ("node", "size")} | {"token": tokens[kept]})
+
+    return stage_once(grouped.select("node", "size", "rare").mapInPandas(keep_shared, "node long, size long, token long").join(shared, "token"), "matrix")
+
+
+def _qualifying(tokens: DataFrame, grouped: DataFrame, largest_only: bool) -> DataFrame:
+    """(node, opened): classes and the other groups whose token union may hold a link.
+
+    Of two groups the one with fewer members asks. With ``largest_only`` a class asks one group
+    alone, the largest that it meets; this takes most of a family together before all are asked.
+    """
+    members = stage_once(grouped.groupBy("group").agg(F.count("*").alias("members")), "members")
+    known = stage_once(tokens.join(grouped.select("node", "group"), "node").join(members, "group"), "known")
+    union = known.groupBy("token", "group", "members").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    union = union.select("token", F.struct("members", "group").alias("opened"), "least", "most")
+    if largest_only:
+        union = union.groupBy("token").agg(F.max("opened").alias("opened"), F.min("least").alias("least"), F.max("most").alias("most"))
+    met = known.join(stage_once(union, "unions"), "token")
+    met = met.where((F.struct("members", "group") < F.col("opened")) & (4 * F.col("size") >= 3 * F.col("least")) & (4 * F.col("most") >= 3 * F.col("size")))
+    overlap = met.groupBy("node", "opened").agg(F.count("*").alias("n"), F.min(F.least("least", "size")).alias("least"))
+    found = overlap.where(F.col("n") >= F.when(F.col("least") >= LEAST, SHARED).otherwise(1))
+    if largest_only:
+        found = found.groupBy("node").agg(F.max("opened").alias("opened"))
+    return stage_once(found.select("node", F.col("opened.group").alias("opened")), "qualifying")
+
+
+def _opened_links(docs: DataFrame, classes: DataFrame, tokens: DataFrame, groups: DataFrame, largest_only: bool) -> DataFrame:
     """Links (u, v) between classes of different groups, from comparing with all opened members."""
-    asked, grouped = _qualifying(classes, groups)
+    grouped = stage_once(classes.join(groups, "node", "left").select("node", F.coalesce("label", "node").alias("group")), "grouped")
+    asked = _qualifying(tokens, grouped, largest_only)
     member = asked.select("opened").distinct().join(grouped.select("node", F.col("group").alias("opened")), "opened")
     member = stage_once(member, "opened_members")
     sets = _full_sets(docs, classes, asked.select("node").unionByName(member.select("node")))
@@ -202,7 +208,7 @@ def _opened_links(docs: DataFrame, classes: DataFrame, groups: DataFrame) -> Dat
         return pd.DataFrame(out, columns=["u", "v"]).astype("int64")
 
     keys = ["opened", "block", "part"]
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(compare, "u long, v long")
+    return stage_once(left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(compare, "u long, v long"), "links")
 
 
 def find_similar(docs: DataFrame) -> DataFrame:
@@ -212,13 +218,17 @@ def find_similar(docs: DataFrame) -> DataFrame:
     without words, or a null one, has no shingles and links with nothing. Rows that repeat a text
     have the same set and so link. Columns other than doc_id and text are ignored.
     """
+    T.small_batches(docs.sparkSession)
     signed = _signatures(docs)
     first = F.min_by(F.struct("row_key", "size", "mins", "rare"), "row_key").alias("one")
     classes = signed.where("node is not null").groupBy("node").agg(first, F.min("doc_id").alias("least_id"))
     classes = stage_once(classes.select("node", "least_id", "one.*"), "classes")
     near = _leader_links(docs, classes)
-    across = stage_once(_opened_links(docs, classes, components(near)), "links")
-    labels = components(near.unionByName(across))
+    labels = components(near)
+    tokens = _shared_tokens(classes, labels)
+    for largest_only in (True, False):
+        near = near.unionByName(_opened_links(docs, classes, tokens, labels, largest_only))
+        labels = components(near)
     labelled = classes.select("node", "least_id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     least = stage_once(labelled.groupBy("label").agg(F.min("least_id").alias("component_id")), "least_ids")
     named = stage_once(labelled.join(least, "label").select("node", "component_id"), "named")

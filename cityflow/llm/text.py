@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\x0c\r"
@@ -40,3 +40,8 @@ def without(text: Column, characters: str) -> Column:
 def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     """64-bit key of a row by its id and text; tells rows apart that wrongly share an id."""
     return F.xxhash64(F.col(doc_id), F.col(text))
+
+
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send at most this many rows at a time to Python; texts are long and its memory is shared."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
