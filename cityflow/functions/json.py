@@ -10,6 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -59,8 +62,9 @@ def strict_bigint(v: Column | str, path: str = "$") -> Column:
 
 
 def lenient_double(v: Column | str, path: str = "$") -> Column:
-    """Number or numeric text at ``path``; NULL when not a number ('n/a', '')."""
-    return text(v, path).try_cast("double")
+    """Finite number or plain numeric text at ``path``; NULL for anything else ('n/a', '', 'NaN', '37.7d')."""
+    number = F.when(text(v, path).rlike(_NUMBER), text(v, path).try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def strict_double(v: Column | str, path: str = "$") -> Column:

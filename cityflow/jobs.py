@@ -28,7 +28,9 @@ from cityflow.sources.raw import (
     TRANSIT_SOURCE,
     WEATHER_RAW,
     WEATHER_SOURCE,
+    is_folder,
     read_table,
+    table_path,
 )
 from cityflow.streaming import checks as SC
 from cityflow.streaming import ingest as SI
@@ -409,20 +411,21 @@ def landing_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def _table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table's files read as a stream (each file arrives once).
 
-    The file source watches a folder, so the data folder is watched with a filter selecting the
-    table's file name.
+    The file source watches a folder: the table's own when it is one, else the data folder with a
+    filter selecting the table's single file.
     """
     configure(spark)
     reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
-    reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(data_dir)
+    if is_folder(spark, table_path(data_dir, name)):
+        return reader.parquet(table_path(data_dir, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
-def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Full rebuild: stage each feed once and replace the six warehouse tables together."""
-    root = new_run_folder(spark, "warehouse")
+    root = root or new_run_folder(spark, "warehouse")
     return B.build_warehouse(
         spark,
         _raw(spark, data_dir, TRANSIT_RAW),
@@ -432,83 +435,83 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_landed_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land the saved files as raw envelopes (appended under a fresh folder) and return them."""
-    root = new_run_folder(spark, "landing")
+    root = root or new_run_folder(spark, "landing")
     classified = _classified(spark, data_dir)
     L.append_raw(L.accepted_envelopes(classified), root)
     return spark.read.parquet(root).select("path", "source", "ingested_at", "raw_data")
 
 
-def _merge_daily(spark: SparkSession, data_dir: str, table: str, feed: str) -> DataFrame:
-    """Merge a raw table into a fresh current table one UTC ingest date at a time.
+def _merge_daily(spark: SparkSession, data_dir: str, table: str, feed: str, root: str | None) -> DataFrame:
+    """Merge a raw table into the current table under ``root`` one UTC ingest date at a time.
 
     The raw table is parsed once into typed rows partitioned by ingest date; each day's batch then
     reads only its own partition, so the cost stays linear in the number of days.
     """
-    root = new_run_folder(spark, f"merge-{feed}")
-    staged_root = f"{root}/_staged"
+    root = root or new_run_folder(spark, f"merge-{feed}")
+    staged_root = new_run_folder(spark, f"pulls-{feed}")
     spec = SL.SPECS[feed]
     day = F.coalesce(F.to_date("ingested_at").cast("string"), F.lit("none"))
-    typed = SL.FLATTEN[feed](_raw(spark, data_dir, table)).select(*spec.columns)
-    typed.withColumn("ingest_day", day).write.partitionBy("ingest_day").parquet(staged_root)
-    staged = spark.read.schema(spec.schema).parquet(staged_root)
-    days = sorted(r.ingest_day for r in spark.read.parquet(staged_root).select("ingest_day").distinct().collect())
+    typed = SL.FLATTEN[feed](_raw(spark, data_dir, table)).select(*spec.columns).withColumn("ingest_day", day)
+    typed.write.partitionBy("ingest_day").parquet(staged_root)
+    staged = spark.read.schema(typed.schema).parquet(staged_root)
+    days = sorted(r.ingest_day for r in staged.select("ingest_day").distinct().collect())
     for d in days:
-        SL.merge_staged(spark, root, feed, spark.read.parquet(staged_root).where(F.col("ingest_day") == d).select(*spec.columns))
-    return SL.current_table(spark, root, feed) if days else staged.limit(0)
+        SL.merge_staged(spark, root, feed, staged.where(F.col("ingest_day") == d).select(*spec.columns))
+    return SL.current_table(spark, root, feed) if days else staged.select(*spec.columns).limit(0)
 
 
-def merge_transit_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_transit_pulls(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert transit pulls day by day into a persistent current stop-update table."""
-    return _merge_daily(spark, data_dir, TRANSIT_RAW, "transit")
+    return _merge_daily(spark, data_dir, TRANSIT_RAW, "transit", root)
 
 
-def merge_weather_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_weather_pulls(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert weather pulls day by day into a persistent current forecast-hour table."""
-    return _merge_daily(spark, data_dir, WEATHER_RAW, "weather")
+    return _merge_daily(spark, data_dir, WEATHER_RAW, "weather", root)
 
 
-def merge_incident_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_incident_pulls(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert incident pulls day by day into a persistent current request table."""
-    return _merge_daily(spark, data_dir, INCIDENTS_RAW, "incidents")
+    return _merge_daily(spark, data_dir, INCIDENTS_RAW, "incidents", root)
 
 
-def _run_latest_stream(spark: SparkSession, data_dir: str, table: str, feed: str, facts: bool) -> str:
-    root = new_run_folder(spark, f"stream-{feed}")
+def _run_latest_stream(spark: SparkSession, data_dir: str, table: str, feed: str, facts: bool, root: str | None) -> str:
+    root = root or new_run_folder(spark, f"stream-{feed}")
     query = SL.stream_latest(_table_stream(spark, data_dir, table), root, f"{root}/_checkpoint", feed, facts=facts)
     query.awaitTermination()
     return root
 
 
-def stream_latest_transit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_transit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream transit pulls into a current stop-update table kept by latest-wins."""
-    return SL.current_table(spark, _run_latest_stream(spark, data_dir, TRANSIT_RAW, "transit", False), "transit")
+    return SL.current_table(spark, _run_latest_stream(spark, data_dir, TRANSIT_RAW, "transit", False, root), "transit")
 
 
-def stream_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_weather(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream weather pulls into a current forecast-hour table kept by latest-wins."""
-    return SL.current_table(spark, _run_latest_stream(spark, data_dir, WEATHER_RAW, "weather", False), "weather")
+    return SL.current_table(spark, _run_latest_stream(spark, data_dir, WEATHER_RAW, "weather", False, root), "weather")
 
 
-def stream_latest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_incidents(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream incident pulls into a current request table kept by latest-wins."""
-    return SL.current_table(spark, _run_latest_stream(spark, data_dir, INCIDENTS_RAW, "incidents", False), "incidents")
+    return SL.current_table(spark, _run_latest_stream(spark, data_dir, INCIDENTS_RAW, "incidents", False, root), "incidents")
 
 
-def stream_fact_transit_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fact_transit_performance(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream transit pulls and keep the hourly route punctuality fact current."""
-    return SL.current_fact(spark, _run_latest_stream(spark, data_dir, TRANSIT_RAW, "transit", True), "transit")
+    return SL.current_fact(spark, _run_latest_stream(spark, data_dir, TRANSIT_RAW, "transit", True, root), "transit")
 
 
-def stream_fact_incident_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fact_incident_trends(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream incident pulls and keep the daily request fact current."""
-    return SL.current_fact(spark, _run_latest_stream(spark, data_dir, INCIDENTS_RAW, "incidents", True), "incidents")
+    return SL.current_fact(spark, _run_latest_stream(spark, data_dir, INCIDENTS_RAW, "incidents", True, root), "incidents")
 
 
-def stream_payload_shape_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_payload_shape_checks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream all three raw tables and report broken payload shapes as they arrive."""
-    root = new_run_folder(spark, "shape-checks")
+    root = root or new_run_folder(spark, "shape-checks")
     streams = {
         WEATHER_SOURCE: _table_stream(spark, data_dir, WEATHER_RAW),
         TRANSIT_SOURCE: _table_stream(spark, data_dir, TRANSIT_RAW),
@@ -519,9 +522,9 @@ def stream_payload_shape_checks(spark: SparkSession, data_dir: str) -> DataFrame
     return SC.reported_problems(spark, f"{root}/problems")
 
 
-def stream_ingest_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_landing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream landed files into raw envelope tables, each path exactly once."""
-    root = new_run_folder(spark, "stream-landing")
+    root = root or new_run_folder(spark, "stream-landing")
     query = SI.stream_ingest(_table_stream(spark, data_dir, LANDED_FILES), root, f"{root}/_checkpoint")
     query.awaitTermination()
     return SI.ingested_envelopes(spark, root)

@@ -13,7 +13,7 @@ from cityflow.functions import json as J
 from cityflow.functions import time as T
 from cityflow.operators.sequence import next_value, with_date_bucket
 from cityflow.operators.spine import time_spine
-from cityflow.sources.raw import INCIDENTS_SOURCE, TRANSIT_SOURCE, WEATHER_SOURCE, payload_key, spread_payloads
+from cityflow.sources.raw import INCIDENTS_SOURCE, TRANSIT_SOURCE, WEATHER_SOURCE, payload_key
 
 # Polling cadence and grace period per feed tag, in minutes.
 FEED_CADENCE_MINUTES = {
@@ -152,7 +152,7 @@ def daily_feed_coverage(
 
 def incident_pull_audit(raw: DataFrame, limit: int = INCIDENT_PULL_LIMIT) -> DataFrame:
     """Records per distinct incident pull, flagging empty pulls and pulls exactly at the cap."""
-    env = spread_payloads(raw).select(
+    env = raw.select(
         "ingested_at",
         "source",
         payload_key().alias("payload_sha256"),

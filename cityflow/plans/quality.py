@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityflow.functions import json as J
-from cityflow.sources.raw import INCIDENTS_SOURCE, TRANSIT_SOURCE, WEATHER_SOURCE, spread_payloads
+from cityflow.sources.raw import INCIDENTS_SOURCE, TRANSIT_SOURCE, WEATHER_SOURCE
 
 # The project's column assertions: model -> columns that must not be NULL.
 NOT_NULL_RULES = {
@@ -94,7 +94,7 @@ def payload_problems(raw: DataFrame, shapes: Sequence[tuple[str, str]]) -> DataF
 
     Each payload is parsed once; only the container kinds at the checked paths leave the parse.
     """
-    parsed = spread_payloads(raw).select("ingested_at", "source", J.parse("raw_data").alias("_v"))
+    parsed = raw.select("ingested_at", "source", J.parse("raw_data").alias("_v"))
     kinds = parsed.select(
         "ingested_at", "source", *[J.kind(J.node("_v", path)).alias(f"_k{i}") for i, (path, _) in enumerate(shapes)]
     )

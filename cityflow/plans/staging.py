@@ -17,7 +17,7 @@ from cityflow.functions import json as J
 from cityflow.functions import time as T
 from cityflow.operators.flatten import explode_json, zip_json_arrays
 from cityflow.operators.latest import latest_by
-from cityflow.sources.raw import payload_key, spread_payloads
+from cityflow.sources.raw import payload_key
 
 # Text formats of the feeds' timestamps (UTC, no zone).
 WEATHER_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm"
@@ -75,7 +75,7 @@ def _parsed(raw: DataFrame, history: bool) -> DataFrame:
     keep = [F.col("ingested_at"), J.parse("raw_data").alias("v")]
     if history:
         keep.append(payload_key().alias("payload_sha256"))
-    return spread_payloads(raw).select(*keep)
+    return raw.select(*keep)
 
 
 # ---------------------------------------------------------------- transit

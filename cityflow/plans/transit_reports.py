@@ -16,7 +16,7 @@ from cityflow.operators.rolling import trailing
 from cityflow.operators.sequence import prior_max, with_date_bucket
 from cityflow.plans import warehouse as W
 from cityflow.plans.staging import TRANSIT_KEY, TRANSIT_TIES
-from cityflow.sources.raw import payload_key, spread_payloads
+from cityflow.sources.raw import payload_key
 
 # Relative standard deviations of the approximate distinct counts, chosen so the stated error
 # bounds (5% per hourly route group, 3% per day) sit several deviations out.
@@ -286,7 +286,7 @@ def transit_corrections(versions: DataFrame) -> DataFrame:
 
 def transit_envelopes(raw: DataFrame) -> DataFrame:
     """Per transit envelope: ingest time, payload digest and parsed payload."""
-    return spread_payloads(raw).select(
+    return raw.select(
         "ingested_at", payload_key().alias("payload_sha256"), J.parse("raw_data").alias("v")
     )
 

@@ -14,15 +14,12 @@ from pyspark.sql import functions as F
 from cityflow.functions import measures as M
 from cityflow.functions import time as T
 from cityflow.operators.latest import most_frequent
-from cityflow.operators.spine import spine_size, time_spine
+from cityflow.operators.spine import time_spine
 
 # Default calendar bounds: hourly from 2024-01-01 00:00 to 2026-12-31 23:00 inclusive.
 CALENDAR_START = dt.datetime(2024, 1, 1, 0, 0, tzinfo=dt.timezone.utc)
 CALENDAR_END = dt.datetime(2026, 12, 31, 23, 0, tzinfo=dt.timezone.utc)
 
-# A calendar up to this many rows is broadcast to joins; its size follows from its bounds alone.
-CALENDAR_BROADCAST_ROWS = 2_000_000
-
 DIM_DATE_COLUMNS = [
     "date_hour",
     "date",
@@ -55,11 +52,8 @@ def dim_date(spark: SparkSession, start: dt.datetime = CALENDAR_START, end: dt.d
 def calendar_for_join(
     spark: SparkSession, start: dt.datetime = CALENDAR_START, end: dt.datetime = CALENDAR_END
 ) -> DataFrame:
-    """The calendar, marked for broadcast when its row count (known from its bounds) is small."""
-    cal = dim_date(spark, start, end)
-    if spine_size(start, end, 3600) <= CALENDAR_BROADCAST_ROWS:
-        return F.broadcast(cal)
-    return cal
+    """The calendar as a side of a join; adaptive execution broadcasts it by its measured size."""
+    return dim_date(spark, start, end)
 
 
 def dim_route(transit: DataFrame) -> DataFrame:

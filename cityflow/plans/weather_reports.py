@@ -10,7 +10,7 @@ from cityflow.functions import json as J
 from cityflow.functions import measures as M
 from cityflow.functions import time as T
 from cityflow.plans.staging import WEATHER_MEASURES, WEATHER_TIES
-from cityflow.sources.raw import payload_key, spread_payloads
+from cityflow.sources.raw import payload_key
 
 
 def weather_daily_summary(weather: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def weather_pull_completeness(raw: DataFrame) -> DataFrame:
 
     Computed per envelope with array functions; the forecast arrays are not exploded.
     """
-    env = spread_payloads(raw).select(
+    env = raw.select(
         "ingested_at", payload_key().alias("payload_sha256"), J.parse("raw_data").alias("v")
     )
     names = list(WEATHER_MEASURES)
@@ -166,7 +166,7 @@ def weather_feed_lag(raw: DataFrame) -> DataFrame:
     ``current_weather.time`` and the forecast times are read leniently (text that is not
     'YYYY-MM-DDTHH:MM' gives NULL), since this report must describe broken pulls too.
     """
-    env = spread_payloads(raw).select(
+    env = raw.select(
         "ingested_at", payload_key().alias("payload_sha256"), J.parse("raw_data").alias("v")
     )
     times = J.array("v", "$.hourly.time")

@@ -62,8 +62,12 @@ def decode(content: Column) -> Column:
 def is_single_json_value(text: Column) -> Column:
     """Exactly one JSON value with at most white space around it (trailing text, NaN rejected)."""
     parses = F.try_parse_json(text).isNotNull()
-    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
-    return parses & alone
+    # Parsers stop at the first closing bracket. Put before a mark of its own in one array, a single
+    # value is followed by exactly that mark.
+    mark = F.sha2(text.cast("binary"), 256)
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))), "$", "array<variant>")
+    alone = (F.size(pair) == 2) & F.try_variant_get(F.get(pair, F.lit(1)), "$", "string").eqNullSafe(mark)
+    return parses & F.coalesce(alone, F.lit(False))
 
 
 def classify(listing: DataFrame) -> DataFrame:
@@ -100,10 +104,13 @@ def require_envelope_fields(envelopes: DataFrame) -> DataFrame:
 
 
 def append_raw(envelopes: DataFrame, root: str) -> None:
-    """Append envelopes to one raw table per feed (``root/<source>``), partitioned by ingest date."""
-    checked = require_envelope_fields(envelopes)
-    out = checked.select("ingested_at", "source", "raw_data", "path", F.to_date("ingested_at").alias("ingest_date"))
-    out.write.mode("append").partitionBy("source", "ingest_date").parquet(root)
+    """Append envelopes to one raw table per feed, ``root/feed=<source>``, partitioned by ingest date."""
+    by_feed_and_date(require_envelope_fields(envelopes)).write.mode("append").partitionBy("feed", "ingest_date").parquet(root)
+
+
+def by_feed_and_date(envelopes: DataFrame) -> DataFrame:
+    """Envelopes with the columns that raw tables are partitioned by; ``source`` stays in the rows."""
+    return envelopes.select("ingested_at", "source", "raw_data", "path", F.col("source").alias("feed"), F.to_date("ingested_at").alias("ingest_date"))
 
 
 def landing_duplicate_files(listing: DataFrame) -> DataFrame:

@@ -33,12 +33,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder, on whatever file system it names."""
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def _is_partitioned(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
+    if not is_folder(spark, path):
         return False
+    fs, hpath = _file_system(spark, path)
     return any(st.isDirectory() and "=" in st.getPath().getName() for st in fs.listStatus(hpath))
 
 
@@ -50,8 +59,8 @@ def read_raw(
 ) -> DataFrame:
     """Scan a raw envelope table with the fixed envelope schema.
 
-    Works for a single file and for a table partitioned by ``source`` and ingest date (as written
-    by ``append_raw``); partition columns come back as envelope columns, in envelope order.
+    Works for a single file, a folder of files and one feed's table partitioned by ingest date (as
+    written by ``append_raw``).
     ``since`` and ``until`` keep envelopes ingested on those UTC dates, inclusive; on a
     partitioned table they prune ingest-date partitions instead of scanning them.
     """
@@ -76,24 +85,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_payloads(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread few, large payload rows over all cores before they are parsed.
-
-    Raw tables hold few rows of large JSON text, so a scan can yield fewer splits than there are
-    cores, and parsing one payload is one task's work. When the scan already has enough splits (any
-    large table), the plan is returned unchanged and no shuffle is added.
-    """
-    spark = df.sparkSession
-    try:
-        target = min_partitions or spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if splits >= target:
-        return df
-    return df.repartition(target)
-
-
 def payload_digest(raw: str = "raw_data") -> F.Column:
     """Lower-case hex SHA-256 of the payload's UTF-8 bytes, as reported to users."""
     return F.sha2(F.col(raw).cast("binary"), 256)

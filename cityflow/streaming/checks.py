@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cityflow.plans import quality as Q
+from cityflow.sources.raw import is_folder
 
 
 def stream_payload_checks(
@@ -48,8 +49,7 @@ def stream_payload_checks(
 
 def reported_problems(spark: SparkSession, root: str) -> DataFrame:
     """Distinct shape failures reported so far."""
-    try:
-        df = spark.read.parquet(root)
-    except Exception:
-        return spark.createDataFrame([], "ingested_at timestamp, source string, path string, problem string")
-    return df.select("ingested_at", "source", "path", "problem").dropDuplicates()
+    schema = "ingested_at timestamp, source string, path string, problem string"
+    if not is_folder(spark, root):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(root).select("ingested_at", "source", "path", "problem").dropDuplicates()

@@ -2,7 +2,7 @@
 
 Each micro-batch of newly landed files is decoded and validated; accepted envelopes go to the raw
 tables (one per feed, partitioned by ingest date) and rejects to a reject table. Each batch is
-written under its own batch-id folder with overwrite, so a batch replayed after a failure replaces
+written to partitions of its own batch id with overwrite, so a batch replayed after a failure replaces
 its own earlier output instead of appending it twice; the checkpointed file source lists every
 path once.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cityflow.sources import landing as L
+from cityflow.sources.raw import is_folder
 
 
 def raw_folder(root: str) -> str:
@@ -29,10 +30,9 @@ def ingest_batch(listing: DataFrame, root: str, batch_id: int) -> None:
     classified = L.classify(listing).persist()
     try:
         envelopes = L.require_envelope_fields(L.accepted_envelopes(classified))
-        out = envelopes.select(
-            "ingested_at", "source", "raw_data", "path", F.to_date("ingested_at").alias("ingest_date")
-        )
-        out.write.mode("overwrite").partitionBy("source", "ingest_date").parquet(f"{raw_folder(root)}/batch={batch_id}")
+        out = L.by_feed_and_date(envelopes).withColumn("batch", F.lit(batch_id).cast("long"))
+        writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("feed", "ingest_date", "batch").parquet(raw_folder(root))
         L.rejected_files(classified).write.mode("overwrite").parquet(f"{rejects_folder(root)}/batch={batch_id}")
     finally:
         classified.unpersist()
@@ -60,10 +60,10 @@ def stream_ingest(
 
 def ingested_envelopes(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
     """Envelopes appended so far (optionally of one feed tag): path, source, ingested_at, raw_data."""
-    try:
-        df = spark.read.parquet(raw_folder(root))
-    except Exception:
-        return spark.createDataFrame([], "path string, source string, ingested_at timestamp, raw_data string")
+    schema = "path string, source string, ingested_at timestamp, raw_data string"
+    if not is_folder(spark, raw_folder(root)):
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).parquet(raw_folder(root))
     if source:
         df = df.where(F.col("source") == source)
     return df.select("path", "source", "ingested_at", "raw_data")
@@ -71,7 +71,7 @@ def ingested_envelopes(spark: SparkSession, root: str, source: str | None = None
 
 def rejected(spark: SparkSession, root: str) -> DataFrame:
     """Rejected files recorded so far: path, feed, reason, length."""
-    try:
-        return spark.read.parquet(rejects_folder(root)).select("path", "feed", "reason", "length")
-    except Exception:
-        return spark.createDataFrame([], "path string, feed string, reason string, length bigint")
+    schema = "path string, feed string, reason string, length bigint"
+    if not is_folder(spark, rejects_folder(root)):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(rejects_folder(root)).select("path", "feed", "reason", "length")

@@ -143,7 +143,7 @@ def test_landed_files_round_trip_into_staging(spark, data_root):
     direct = envelopes.where(F.col("source") == "511_transit").select("ingested_at", "source", "raw_data")
     assert rows_of(S.stg_transit(transit)) == rows_of(S.stg_transit(direct))
     partitions = {p.name for p in __import__("pathlib").Path(f"{root}/raw").iterdir() if p.is_dir()}
-    assert partitions <= {"source=511_transit", "source=open_meteo", "source=sf_311"}
+    assert partitions <= {"feed=511_transit", "feed=open_meteo", "feed=sf_311"}
 
 
 def test_raw_reads_prune_ingest_dates(spark, data_root):
