@@ -153,6 +153,18 @@ def _shared_tokens(classes: DataFrame, groups: DataFrame) -> DataFrame:
     return stage_once(grouped.select("node", "size", "rare").mapInPandas(keep_shared, "node long, size long, token long").join(shared, "token"), "matrix")
 
 
+def _least_overlap(size: Column, least: Column, most: Column) -> Column:
+    """Rare tokens that a set must share with a group to link with a member of one of these sizes.
+
+    Linked sets x and y share at least 3/7 of x + y tokens. The rare tokens of one of the two end
+    first in the common order; of those, all but the ones it may miss are rare tokens of the other.
+    """
+    shared = lambda y: F.ceil(3 * (size + y) / 7 - 1e-9)
+    rare = lambda n: F.least(n, n - F.ceil(3 * n / 4) + 1 + F.when(n >= LEAST, SHARED - 1).otherwise(0))
+    low, high = F.greatest(least, F.ceil(3 * size / 4)), F.least(most, F.floor(4 * size / 3))
+    return F.greatest(F.lit(1), F.least(rare(size) - size + shared(low), rare(high) - high + shared(high)))
+
+
 def _qualifying(tokens: DataFrame, grouped: DataFrame, largest_only: bool) -> DataFrame:
     """(node, opened): classes and the other groups whose token union may hold a link.
 
@@ -167,8 +179,8 @@ def _qualifying(tokens: DataFrame, grouped: DataFrame, largest_only: bool) -> Da
         union = union.groupBy("token").agg(F.max("opened").alias("opened"), F.min("least").alias("least"), F.max("most").alias("most"))
     met = known.join(stage_once(union, "unions"), "token")
     met = met.where((F.struct("members", "group") < F.col("opened")) & (4 * F.col("size") >= 3 * F.col("least")) & (4 * F.col("most") >= 3 * F.col("size")))
-    overlap = met.groupBy("node", "opened").agg(F.count("*").alias("n"), F.min(F.least("least", "size")).alias("least"))
-    found = overlap.where(F.col("n") >= F.when(F.col("least") >= LEAST, SHARED).otherwise(1))
+    overlap = met.groupBy("node", "size", "opened").agg(F.count("*").alias("n"), F.min("least").alias("least"), F.max("most").alias("most"))
+    found = overlap.where(F.col("n") >= _least_overlap(F.col("size"), F.col("least"), F.col("most")))
     if largest_only:
         found = found.groupBy("node").agg(F.max("opened").alias("opened"))
     return stage_once(found.select("node", F.col("opened.group").alias("opened")), "qualifying")
