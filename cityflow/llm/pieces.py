@@ -24,8 +24,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from cityflow.llm.text import small_batches
 
 SPACE = "▁"  # stands for a space inside pieces
-CHUNK = 1 << 20  # characters of distinct words indexed at a time
-TOGETHER = 1 << 24  # characters of text whose words are encoded together
+CHUNK = 1 << 18  # characters of distinct words indexed at a time
+TOGETHER = 1 << 23  # characters of text whose words are encoded together
 
 
 def read_model(path: str) -> bytes:
