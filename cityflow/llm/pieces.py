@@ -54,18 +54,22 @@ class Vocabulary:
             self.output[i] = bytes([b])
         self.normal = np.array(sorted(self.ids.values()))
         self.lengths = np.array([len(p) for p in self.text])
+        self.inside = np.arange(self.longest) < self.lengths[self.normal][:, None]
+        self.letters = np.zeros(self.inside.shape, np.uint32)  # code points of each normal piece
+        self.letters[self.inside] = np.frombuffer("".join(self.text[i] for i in self.normal).encode("utf-32-le"), np.uint32)
         self._pairs = np.zeros(0, np.int64)
         self._fit = np.zeros(0, bool)
 
     def _merge(self, text: str) -> list[str]:
         """Byte-pair merges of a short text: always the best-scored pair, leftmost first."""
-        parts = list(text)
-        while len(parts) > 1:
-            best = max(((self.score.get(a + b, -np.inf), -k) for k, (a, b) in enumerate(zip(parts, parts[1:], strict=False))))
-            if best[0] == -np.inf:
-                break
-            k = -best[1]
+        parts, score = list(text), lambda k: self.score.get(parts[k] + parts[k + 1], -np.inf)
+        scores = [score(k) for k in range(len(parts) - 1)]
+        while scores and (best := max(scores)) > -np.inf:
+            k = scores.index(best)
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            del scores[k]
+            for changed in range(max(k - 1, 0), min(k + 1, len(scores))):
+                scores[changed] = score(changed)
         return parts
 
     def fits(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
@@ -122,18 +126,18 @@ def _occurrences(text: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray,
     keys = pack(lambda j: padded[j : j + len(text)])
     suffixes = np.lexsort(keys[::-1])
     keys = keys[:, suffixes]
-    letters = {chr(c): i + 1 for i, c in enumerate(alphabet.tolist())}
-    pieces = [i for i in vocabulary.normal.tolist() if all(c in letters for c in vocabulary.text[i])]
-    if not pieces:
+    letter = np.minimum(np.searchsorted(alphabet, vocabulary.letters), len(alphabet) - 1)
+    possible = ((alphabet[letter] == vocabulary.letters) | ~vocabulary.inside).all(1)
+    pieces = vocabulary.normal[possible]
+    if not len(pieces):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     codes, full = np.zeros((len(pieces), width), np.uint64), (1 << bits) - 1
-    for row, i in enumerate(pieces):
-        codes[row, : len(vocabulary.text[i])] = [letters[c] for c in vocabulary.text[i]]
+    codes[:, : vocabulary.longest] = np.where(vocabulary.inside, letter + 1, 0)[possible]
     low = _bound(keys, pack(lambda j: codes[:, j]), False)
     codes[np.arange(width) >= vocabulary.lengths[pieces][:, None]] = full
     n = _bound(keys, pack(lambda j: codes[:, j]), True) - low
     places = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-    return suffixes[places], np.repeat(np.array(pieces), n)
+    return suffixes[places], np.repeat(pieces, n)
 
 
 def encode_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
