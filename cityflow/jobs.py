@@ -198,7 +198,7 @@ def route_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transit_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop updates whose arrival delay changed between pulls under the same report time."""
-    return TR.transit_corrections(S.transit_update_versions(_raw(spark, data_dir, TRANSIT_RAW)))
+    return TR.transit_corrections(S.flatten_transit(_raw(spark, data_dir, TRANSIT_RAW)))
 
 
 def transit_feed_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,23 +267,23 @@ def incident_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_closure_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours from request to the first pull that saw it closed, per neighborhood and service."""
-    return IR.incident_closure_lag(S.incident_record_versions(_raw(spark, data_dir, INCIDENTS_RAW)))
+    return IR.incident_closure_lag(S.flatten_incidents(_raw(spark, data_dir, INCIDENTS_RAW)))
 
 
 def incident_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status history of each request as validity intervals, one row per run of an unchanged status."""
-    return IR.incident_scd2(S.incident_record_versions(_raw(spark, data_dir, INCIDENTS_RAW)))
+    return IR.incident_scd2(S.flatten_incidents(_raw(spark, data_dir, INCIDENTS_RAW)))
 
 
 def incident_reopened(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests seen closed and later seen with a known, non-closed status again."""
-    versions = S.incident_record_versions(_raw(spark, data_dir, INCIDENTS_RAW))
+    versions = S.flatten_incidents(_raw(spark, data_dir, INCIDENTS_RAW))
     return IR.incident_reopened(IR.incident_scd2(versions))
 
 
 def incident_resolution_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours from request to resolution per neighborhood and service, from the first closed version."""
-    versions = S.incident_record_versions(_raw(spark, data_dir, INCIDENTS_RAW), updates=True)
+    versions = S.flatten_incidents(_raw(spark, data_dir, INCIDENTS_RAW), updates=True)
     return IR.incident_resolution_hours(versions)
 
 
@@ -313,7 +313,7 @@ def precipitation_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_revision_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the temperature forecast of each hour moved across pulls, first to latest."""
-    return WR.forecast_revision_spread(S.weather_forecast_vintages(_raw(spark, data_dir, WEATHER_RAW)))
+    return WR.forecast_revision_spread(S.flatten_weather(_raw(spark, data_dir, WEATHER_RAW)))
 
 
 def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -212,8 +212,7 @@ def incident_scd2(versions: DataFrame) -> DataFrame:
         "status",
         F.when(first | ~F.col("status").eqNullSafe(prev), 1).otherwise(0).alias("_starts"),
     )
-    runs = marked.withColumn("_run", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = runs.where(F.col("_starts") == 1).select(
+    runs = marked.where(F.col("_starts") == 1).select(
         "service_request_id", F.col("ingested_at").alias("valid_from"), "status"
     )
     nxt = Window.partitionBy("service_request_id").orderBy("valid_from")
@@ -257,7 +256,7 @@ def incident_resolution_hours(versions: DataFrame) -> DataFrame:
     """Hours from request to resolution per neighborhood and service, from the update time of the
     first version seen closed (the record's own ``updated_datetime``, not the pull time).
 
-    ``versions`` must carry ``updated_datetime`` (``incident_record_versions(raw, updates=True)``).
+    ``versions`` must carry ``updated_datetime`` (``flatten_incidents(raw, updates=True)``).
     Each request's current neighborhood, service and request time (the staging winner's) and its
     first closed version come from one aggregation over the version history.
     """

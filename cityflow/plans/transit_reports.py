@@ -18,9 +18,10 @@ from cityflow.plans import warehouse as W
 from cityflow.plans.staging import TRANSIT_KEY, TRANSIT_TIES
 from cityflow.sources.raw import payload_key
 
-# Relative standard deviations of the approximate distinct counts, chosen so the stated error
-# bounds (5% per hourly route group, 3% per day) sit several deviations out.
-HOURLY_TRIP_RSD = 0.01
+# Precision of the approximate distinct counts, chosen so the stated error bounds (5% per hourly
+# route group, 3% per day) sit several deviations out. The hourly sketches hold up to
+# 2^HOURLY_TRIP_LOG_SIZE counters, a relative standard deviation of 0.8%.
+HOURLY_TRIP_LOG_SIZE = 14
 DAILY_TRIP_RSD = 0.005
 # Rank accuracy of the approximate percentiles: rank error at most n / accuracy.
 PERCENTILE_ACCURACY = 10_000
@@ -215,14 +216,17 @@ def trip_summary(transit: DataFrame) -> DataFrame:
     )
 
 
-def approx_trip_counts(transit: DataFrame, rsd: float = HOURLY_TRIP_RSD) -> DataFrame:
-    """The punctuality fact's groups with an approximate distinct-trip count (HyperLogLog++)."""
+def approx_trip_counts(transit: DataFrame, log_size: int = HOURLY_TRIP_LOG_SIZE) -> DataFrame:
+    """The punctuality fact's groups with an approximate distinct-trip count (HyperLogLog).
+
+    A sketch grows with the trips in it, so the many small hourly groups stay cheap to shuffle.
+    """
     return (
         _with_delay(transit)
         .groupBy(T.hour_floor("recorded_at").alias("date_hour"), "route_id")
         .agg(
             F.count(F.lit(1)).alias("stop_update_count"),
-            F.approx_count_distinct("trip_id", rsd).alias("_approx"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("trip_id", log_size)).alias("_approx"),
         )
         .select("date_hour", "route_id", "stop_update_count", F.least("_approx", "stop_update_count").alias("approx_trip_count"))
     )
@@ -331,7 +335,8 @@ def transit_stale_snapshots(raw: DataFrame) -> DataFrame:
         "payload_sha256",
         F.timestamp_seconds(J.lenient_bigint("v", "$.Header.Timestamp")).alias("header_time"),
     )
-    env = env.where(F.col("header_time").isNotNull()).dropDuplicates(["ingested_at", "payload_sha256"])
+    # The filter stays above the aggregation; below it, every payload would be parsed a second time.
+    env = env.dropDuplicates(["ingested_at", "payload_sha256"]).where(F.col("header_time").isNotNull())
     per_instant = env.groupBy("ingested_at").agg(F.max("header_time").alias("_instant_max"))
     prior = prior_max(with_date_bucket(per_instant, "ingested_at"), "ingested_at", "_instant_max", "prior_max_header_time")
     rows = env.join(prior.select("ingested_at", "prior_max_header_time"), "ingested_at")
