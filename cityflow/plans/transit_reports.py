@@ -16,6 +16,7 @@ from cityflow.operators.rolling import trailing
 from cityflow.operators.sequence import prior_max, with_date_bucket
 from cityflow.plans import warehouse as W
 from cityflow.plans.staging import TRANSIT_KEY, TRANSIT_TIES
+from cityflow.session import stage_once
 from cityflow.sources.raw import payload_key
 
 # Precision of the approximate distinct counts, chosen so the stated error bounds (5% per hourly
@@ -335,8 +336,8 @@ def transit_stale_snapshots(raw: DataFrame) -> DataFrame:
         "payload_sha256",
         F.timestamp_seconds(J.lenient_bigint("v", "$.Header.Timestamp")).alias("header_time"),
     )
-    # The filter stays above the aggregation; below it, every payload would be parsed a second time.
-    env = env.dropDuplicates(["ingested_at", "payload_sha256"]).where(F.col("header_time").isNotNull())
+    # Both sides of the join below read these few columns; written once, the payloads are parsed once.
+    env = stage_once(env, "pull-headers").where(F.col("header_time").isNotNull()).dropDuplicates(["ingested_at", "payload_sha256"])
     per_instant = env.groupBy("ingested_at").agg(F.max("header_time").alias("_instant_max"))
     prior = prior_max(with_date_bucket(per_instant, "ingested_at"), "ingested_at", "_instant_max", "prior_max_header_time")
     rows = env.join(prior.select("ingested_at", "prior_max_header_time"), "ingested_at")

@@ -51,19 +51,25 @@ def weather_hourly_transit(network_hourly: DataFrame, weather: DataFrame) -> Dat
 
 
 def precipitation_punctuality(transit: DataFrame, weather: DataFrame) -> DataFrame:
-    """Each route's punctuality in wet hours (precipitation > 0) against dry hours (= 0)."""
-    rows = transit.where(
-        F.col("arrival_delay_seconds").isNotNull() & F.col("route_id").isNotNull() & F.col("recorded_at").isNotNull()
-    ).select("route_id", "arrival_delay_seconds", T.hour_floor("recorded_at").alias("_hour"))
+    """Each route's punctuality in wet hours (precipitation > 0) against dry hours (= 0).
+
+    Stop updates are summed per route and hour before the weather joins, so a busy hour brings one
+    row per route to the join.
+    """
+    delay = F.col("arrival_delay_seconds")
+    rows = transit.where(delay.isNotNull() & F.col("route_id").isNotNull() & F.col("recorded_at").isNotNull())
+    hourly = rows.groupBy("route_id", T.hour_floor("recorded_at").alias("_hour")).agg(
+        F.count(F.lit(1)).alias("_updates"), F.sum(delay).alias("_delay"), F.count_if(M.on_time(delay)).alias("_on_time")
+    )
     wx = weather.where(F.col("precipitation_mm").isNotNull()).select(
         F.col("recorded_at").alias("_hour"),
         F.when(F.col("precipitation_mm") > 0, "wet").when(F.col("precipitation_mm") == 0, "dry").alias("condition"),
     ).where(F.col("condition").isNotNull())
-    p = M.punctuality()
-    return rows.join(wx, "_hour", "inner").groupBy("route_id", "condition").agg(
-        p["stop_update_count"].alias("stop_update_count"),
-        p["avg_delay_seconds"].alias("avg_delay_seconds"),
-        p["on_time_pct"].alias("on_time_pct"),
+    updates = F.sum("_updates")
+    return hourly.join(wx, "_hour", "inner").groupBy("route_id", "condition").agg(
+        updates.alias("stop_update_count"),
+        (F.sum("_delay") / updates).alias("avg_delay_seconds"),
+        M.percent_2dp(F.sum("_on_time"), updates).alias("on_time_pct"),
     )
 
 
