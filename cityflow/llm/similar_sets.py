@@ -158,11 +158,14 @@ def _least_overlap(size: Column, least: Column, most: Column) -> Column:
 
     Linked sets x and y share at least 3/7 of x + y tokens. The rare tokens of one of the two end
     first in the common order; of those, all but the ones it may miss are rare tokens of the other.
+    If they are the member's, the bound falls by 9/28 a token of its size, but rounding moves it by up
+    to 45/28, so the least value lies among the five largest sizes.
     """
     shared = lambda y: F.ceil(3 * (size + y) / 7 - 1e-9)
     rare = lambda n: F.least(n, n - F.ceil(3 * n / 4) + 1 + F.when(n >= LEAST, SHARED - 1).otherwise(0))
     low, high = F.greatest(least, F.ceil(3 * size / 4)), F.least(most, F.floor(4 * size / 3))
-    return F.greatest(F.lit(1), F.least(rare(size) - size + shared(low), rare(high) - high + shared(high)))
+    members = [F.greatest(low, high - k) for k in range(5)]
+    return F.greatest(F.lit(1), F.least(rare(size) - size + shared(low), *[rare(n) - n + shared(n) for n in members]))
 
 
 def _qualifying(tokens: DataFrame, grouped: DataFrame, largest_only: bool) -> DataFrame:

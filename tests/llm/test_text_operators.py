@@ -140,6 +140,24 @@ def test_similar_documents_equal_all_pairs(spark):
     assert similar_sets.find_similar(docs.limit(0)).count() == 0
 
 
+def test_links_into_groups_of_mixed_sizes_are_found(spark):
+    texts = []
+    for family in range(60):  # the first links with the second at exactly 75%, and not with the third
+        core, more = made_up_words(1000 + family, 13), made_up_words(2000 + family, 4)
+        texts += [" ".join(core + more[:1]), " ".join(more[1:3] + core), " ".join(more[3:] + more[1:3] + core)]
+    got = {x.doc_id: (x.n_shingles, x.component_id) for x in similar_sets.find_similar(frame(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == brute_components(texts)
+
+
+def test_least_overlap_holds_for_every_member_size(spark):
+    rare = similar_sets._prefix
+    sizes = [(x, least, most) for x in range(1, 60) for least in range(1, 80) for most in range(least, 80) if 4 * x >= 3 * least and 4 * most >= 3 * x]
+    bound = similar_sets._least_overlap(F.col("x"), F.col("least"), F.col("most"))
+    for r in spark.createDataFrame(sizes, "x long, least long, most long").withColumn("bound", bound).collect():
+        linked = [(y, -(-3 * (r.x + y) // 7)) for y in range(r.least, r.most + 1) if 4 * r.x >= 3 * y and 4 * y >= 3 * r.x]
+        assert r.bound == max(1, min(min(rare(r.x) - r.x, rare(y) - y) + both for y, both in linked)), r
+
+
 def test_bloom_filter_never_misses(spark):
     numbers = spark.range(5000).select(F.xxhash64("id").alias("h"))
     twice = numbers.unionByName(numbers.limit(300))
