@@ -12,7 +12,7 @@ import base64
 import binascii
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +25,8 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-URL = re.compile(r"%[0-9A-Fa-f]{2}")
-ESCAPE = re.compile(r"\\u\{?([0-9A-Fa-f]{4,6})\}?|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
+URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
+ESCAPE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 INFLATED = 1 << 24  # bytes that a compressed layer may unfold to; bounds what a crafted text can cost
 
@@ -61,38 +61,30 @@ def _from_bytes(data: bytes, starts: np.ndarray, ends: np.ndarray, depth: int) -
     return Layer(text, starts[heads], ends[np.append(heads[1:], len(data)) - 1], depth)
 
 
-def _token(text: str, start: int, end: int) -> tuple[int, int]:
-    """Widen a span to the white space around it."""
-    while start and not text[start - 1].isspace():
-        start -= 1
-    while end < len(text) and not text[end].isspace():
-        end += 1
-    return start, end
+def _url(m: re.Match) -> tuple[str, list[int]]:
+    """Characters of a run of URL escapes and the length of each in the source; a byte that is no UTF-8 stands alone."""
+    text = bytes.fromhex(m[0].replace("%", "")).decode("utf-8", "surrogateescape")
+    return text, [3 * len(c.encode("utf-8", "surrogateescape")) for c in text]
 
 
-def _escaped(layer: Layer, pattern: re.Pattern) -> Iterator[Layer]:
-    """Runs without white space that hold URL or Unicode escapes, decoded."""
-    done = 0
-    for hit in pattern.finditer(layer.text):
-        if hit.start() < done:
-            continue
-        start, done = _token(layer.text, *hit.span())
-        data, at, sources = [], start, []
-        for m in [*pattern.finditer(layer.text, start, done), None]:
-            for k in range(at, m.start() if m else done):
-                plain = layer.text[k].encode("utf-8", "replace")
-                data.append(plain)
-                sources += [(k, k)] * len(plain)
-            if m:
-                code = int(next((g for g in m.groups()[:3] if g), "0"), 16) if pattern is ESCAPE else 0
-                code = int(m[4]) if pattern is ESCAPE and m[4] else code
-                new = bytes([int(m[0][1:], 16)]) if pattern is URL else chr(code if code < 0x110000 else 0xFFFD).encode("utf-8", "replace")
-                data.append(new)
-                sources += [(m.start(), m.end() - 1)] * len(new)
-                at = m.end()
-        first, last = np.array(sources).T
-        if found := _from_bytes(b"".join(data), layer.starts[first], layer.ends[last], layer.depth + 1):
-            yield found
+def _unicode(m: re.Match) -> tuple[str, list[int]]:
+    """Character of a Unicode escape and the escape's length."""
+    code = int(m[5]) if m[5] else int(next(g for g in m.groups() if g), 16)
+    return chr(code if code < 0x110000 else 0xFFFD), [len(m[0])]
+
+
+def _escaped(layer: Layer, pattern: re.Pattern, decode: Callable[[re.Match], tuple[str, list[int]]]) -> Iterator[Layer]:
+    """The whole text with its escapes decoded in place, if it has any; what surrounds them may name the secret."""
+    parts, starts, ends, at = [], [], [], 0
+    for m in pattern.finditer(layer.text):
+        new, lengths = decode(m)
+        edges = m.start() + np.cumsum([0, *lengths])
+        parts += layer.text[at : m.start()], new
+        starts += layer.starts[at : m.start()], layer.starts[edges[:-1]]
+        ends += layer.ends[at : m.start()], layer.ends[edges[1:] - 1]
+        at = m.end()
+    if parts:
+        yield Layer("".join([*parts, layer.text[at:]]), np.concatenate([*starts, layer.starts[at:]]), np.concatenate([*ends, layer.ends[at:]]), layer.depth + 1)
 
 
 def _inflate(data: bytes) -> bytes | None:
@@ -128,9 +120,9 @@ def _base64(layer: Layer) -> Iterator[Layer]:
 def unwrap(layer: Layer) -> Iterator[Layer]:
     """The layers that lie directly inside a layer."""
     if "%" in layer.text:
-        yield from _escaped(layer, URL)
+        yield from _escaped(layer, URL, _url)
     if "\\" in layer.text or "&#" in layer.text:
-        yield from _escaped(layer, ESCAPE)
+        yield from _escaped(layer, ESCAPE, _unicode)
     yield from _base64(layer)
 
 
@@ -145,7 +137,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     work = list(unwrap(Layer(text, at, at + 1, 0)))
     seen = set()
     while work:
-        layer = work.pop()
+        layer = work.pop(0)  # outer layers first, so that a secret counts for the outermost that shows it
         state = (layer.text, int(layer.starts[0]), int(layer.ends[-1]))
         if state in seen:  # an encoding that leads back to itself
             continue

@@ -78,6 +78,15 @@ def test_secrets_are_found_in_nested_encodings():
     assert secret_scan.find_secrets(None) == secret_scan.find_secrets("") == secret_scan.find_secrets("%25%2525 %zz \\u12") == []
 
 
+def test_secrets_are_found_where_only_a_part_is_escaped():
+    # Every credential here is made up for the test.
+    value = "".join(f"\\u{ord(c):04x}" for c in "hunter2")
+    for text in (f'"password": "{value}"', "api_key = %22abcdef123%22", '"\\u0070assword" : "hunter2"', "bad %FF byte, \\x00 and token: %61bcdef1"):
+        assert [(f[0], f[3] > 0) for f in secret_scan.find_secrets(text)] == [("assign", True)], text
+    text = f'"password": "{value}", "caf%C3%A9": 1'
+    assert {text[f[1] : f[2]] for f in secret_scan.find_secrets(text)} == {f'password": "{value}'}
+
+
 def test_plain_secrets_follow_the_patterns(spark):
     # Every credential here is made up for the test.
     text = "x Token:abcdef, secret=token:abcdefg AKIA" + "Z" * 16 + " AKIAZZ " + "0a" * 12 + " api_key='abc' passwd = 'longer_value'"
