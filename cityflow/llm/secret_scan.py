@@ -28,6 +28,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})")
 INFLATED = 1 << 24  # bytes that a compressed layer may unfold to; bounds what a crafted text can cost
 
 SPAN = "array<struct<kind:string,start:int,end:int,layer:int>>"
@@ -96,10 +97,36 @@ def _inflate(data: bytes) -> bytes | None:
     return None
 
 
+def _base64_runs(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Spans of the base64 runs, each alone and, where lines of equal width follow each other, joined.
+
+    The first line may be narrower, as after a name. A shorter line at the end may belong to the run
+    or be other text, so the lines come with and without it.
+    """
+    joined = 0
+    for m in BASE64.finditer(text):
+        yield [m.span()]
+        if m.start() < joined:
+            continue
+        lines, width = [m.span()], 0
+        while text[lines[-1][1] - 1] != "=" and (line := NEXT_LINE.match(text, lines[-1][1])):
+            size = len(line[1])
+            width = width or max(size, len(m[0]))
+            if size < width:
+                yield [*lines, line.span(1)]
+            if size != width:
+                break
+            lines.append(line.span(1))
+        if len(lines) > 1:
+            yield lines
+            joined = lines[-1][1] if len(m[0]) == width else lines[1][0]
+
+
 def _base64(layer: Layer) -> Iterator[Layer]:
     """Base64 runs, decoded and, where compressed, unfolded."""
-    for m in BASE64.finditer(layer.text):
-        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
+    for lines in _base64_runs(layer.text):
+        run = "".join(layer.text[start:end] for start, end in lines).rstrip("=").replace("-", "+").replace("_", "/")
+        at = np.concatenate([np.arange(start, end) for start, end in lines])
         run = run[: len(run) - (len(run) % 4 == 1)]
         try:
             data = base64.b64decode(run + "=" * (-len(run) % 4))
@@ -107,12 +134,12 @@ def _base64(layer: Layer) -> Iterator[Layer]:
             continue
         if (plain := _inflate(data)) is not None:
             n = len(plain)
-            starts, ends = np.full(n, layer.starts[m.start()]), np.full(n, layer.ends[m.end() - 1])
+            starts, ends = np.full(n, layer.starts[at[0]]), np.full(n, layer.ends[at[-1]])
             data = plain
         else:
             k = np.arange(len(data))
-            first = m.start() + k // 3 * 4 + k % 3
-            starts, ends = layer.starts[first], layer.ends[first + 1]
+            first = k // 3 * 4 + k % 3
+            starts, ends = layer.starts[at[first]], layer.ends[at[first + 1]]
         if found := _from_bytes(data, starts, ends, layer.depth + 1):
             yield found
 

@@ -87,6 +87,22 @@ def test_secrets_are_found_where_only_a_part_is_escaped():
     assert {text[f[1] : f[2]] for f in secret_scan.find_secrets(text)} == {f'password": "{value}'}
 
 
+@pytest.mark.parametrize("width", [64, 76])
+@pytest.mark.parametrize("end", ["\n", "\r\n  "])
+def test_secrets_are_found_in_wrapped_base64(width, end):
+    # Every credential here is made up for the test.
+    wrap = lambda data: end.join(re.findall(f".{{1,{width}}}", base64.b64encode(data).decode()))
+    secret = b"password = hunter2hunter2"
+    for before in range(30, 60):  # the secret lies over a line end in most of them
+        text = f"-----BEGIN CERTIFICATE-----{end}{wrap(b'.' * before + secret + b' ' * 70)}{end}-----END CERTIFICATE-----"
+        start, last = (text.index(wrap(b"." * before)[:30]) + k + k // width * len(end) for k in (before * 4 // 3, (before + len(secret)) * 4 // 3))
+        assert any(f[0] == "assign" and abs(f[1] - start) <= 2 and abs(f[2] - last) <= 2 + len(end) for f in secret_scan.find_secrets(text)), before
+    noise = " ".join(made_up_words(8, 60)).encode()
+    for prefix in ("", "data: "):
+        text = prefix + wrap(zlib.compress(noise + b" " + secret)) + "\nThe end"
+        assert [f[0] for f in secret_scan.find_secrets(text)] == ["assign"]
+
+
 def test_plain_secrets_follow_the_patterns(spark):
     # Every credential here is made up for the test.
     text = "x Token:abcdef, secret=token:abcdefg AKIA" + "Z" * 16 + " AKIAZZ " + "0a" * 12 + " api_key='abc' passwd = 'longer_value'"
