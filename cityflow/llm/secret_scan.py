@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import binascii
+import hashlib
 import re
 import zlib
 from collections.abc import Callable, Iterator
@@ -29,7 +30,9 @@ URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})")
-INFLATED = 1 << 24  # bytes that a compressed layer may unfold to; bounds what a crafted text can cost
+CONTROL = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f]")
+OPEN_END = re.compile(rb"(?:[A-Za-z0-9+/_=%\\;&#{}-]{16}[ \t\r]*|[ \t\r]{40})\Z")  # of a line that encoded data may go on from
+INFLATED = 1 << 20  # bytes of compressed data unfolded at a time; bounds the memory, all of it is scanned
 
 SPAN = "array<struct<kind:string,start:int,end:int,layer:int>>"
 
@@ -56,7 +59,7 @@ def _from_bytes(data: bytes, starts: np.ndarray, ends: np.ndarray, depth: int) -
         text = data.decode("utf-8")
     except UnicodeDecodeError:
         return None
-    if not text or any(c < " " and c not in "\t\n\r" for c in text):
+    if not text or CONTROL.search(text):
         return None
     heads = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
     return Layer(text, starts[heads], ends[np.append(heads[1:], len(data)) - 1], depth)
@@ -88,13 +91,38 @@ def _escaped(layer: Layer, pattern: re.Pattern, decode: Callable[[re.Match], tup
         yield Layer("".join([*parts, layer.text[at:]]), np.concatenate([*starts, layer.starts[at:]]), np.concatenate([*ends, layer.ends[at:]]), layer.depth + 1)
 
 
-def _inflate(data: bytes) -> bytes | None:
-    if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2], "big") % 31 == 0):
-        try:
-            return zlib.decompressobj(47).decompress(data, INFLATED)
-        except zlib.error:
-            return None
-    return None
+def _compressed(data: bytes) -> bool:
+    return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2], "big") % 31 == 0)
+
+
+def _inflate(data: bytes) -> Iterator[bytes]:
+    """What compressed data unfolds to, member after member, as far as it is intact."""
+    while _compressed(data):
+        member = zlib.decompressobj(47)
+        while not member.eof:
+            try:
+                plain = member.decompress(data, INFLATED)
+            except zlib.error:
+                return
+            if not plain and not member.unconsumed_tail and not member.eof:
+                return
+            yield plain
+            data = member.unconsumed_tail
+        data = member.unused_data
+
+
+def _whole_lines(parts: Iterator[bytes]) -> Iterator[bytes]:
+    """The same bytes, parted only at line ends that no secret and no encoded data reaches over."""
+    held: list[bytes] = []
+    for part in parts:
+        cut = part.rfind(b"\n")
+        while cut >= 0 and (cut < 64 or OPEN_END.search(part, cut - 64, cut)):
+            cut = part.rfind(b"\n", 0, cut)
+        if cut >= 0:
+            yield b"".join([*held, part[: cut + 1]])
+            held, part = [], part[cut + 1 :]
+        held.append(part)
+    yield b"".join(held)
 
 
 def _base64_runs(text: str) -> Iterator[list[tuple[int, int]]]:
@@ -132,15 +160,14 @@ def _base64(layer: Layer) -> Iterator[Layer]:
             data = base64.b64decode(run + "=" * (-len(run) % 4))
         except binascii.Error:
             continue
-        if (plain := _inflate(data)) is not None:
-            n = len(plain)
-            starts, ends = np.full(n, layer.starts[at[0]]), np.full(n, layer.ends[at[-1]])
-            data = plain
-        else:
-            k = np.arange(len(data))
-            first = k // 3 * 4 + k % 3
-            starts, ends = layer.starts[at[first]], layer.ends[at[first + 1]]
-        if found := _from_bytes(data, starts, ends, layer.depth + 1):
+        if _compressed(data):
+            for plain in _whole_lines(_inflate(data)):
+                n = len(plain)
+                if found := _from_bytes(plain, np.full(n, layer.starts[at[0]]), np.full(n, layer.ends[at[-1]]), layer.depth + 1):
+                    yield found
+        k = np.arange(len(data))
+        first = k // 3 * 4 + k % 3
+        if found := _from_bytes(data, layer.starts[at[first]], layer.ends[at[first + 1]], layer.depth + 1):
             yield found
 
 
@@ -161,17 +188,20 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     text = text or ""
     found = {(start, KINDS.index(kind), end): 0 for kind, start, end in find_plain(text)}
     at = np.arange(len(text))
-    work = list(unwrap(Layer(text, at, at + 1, 0)))
-    seen = set()
-    while work:
-        layer = work.pop(0)  # outer layers first, so that a secret counts for the outermost that shows it
-        state = (layer.text, int(layer.starts[0]), int(layer.ends[-1]))
-        if state in seen:  # an encoding that leads back to itself
+    work = [unwrap(Layer(text, at, at + 1, 0))]
+    seen: dict[tuple[bytes, int, int], int] = {}
+    while work:  # depth first, so that few layers are in memory at a time
+        if (layer := next(work[-1], None)) is None:
+            work.pop()
+            continue
+        state = (hashlib.blake2b(layer.text.encode("utf-8", "surrogatepass")).digest(), int(layer.starts[0]), int(layer.ends[-1]))
+        if seen.get(state, layer.depth + 1) <= layer.depth:  # also an encoding that leads back to itself
             continue
-        seen.add(state)
+        seen[state] = layer.depth
         for kind, start, end in find_plain(layer.text):
-            found.setdefault((int(layer.starts[start]), KINDS.index(kind), int(layer.ends[end - 1])), layer.depth)
-        work += unwrap(layer)
+            span = (int(layer.starts[start]), KINDS.index(kind), int(layer.ends[end - 1]))
+            found[span] = min(layer.depth, found.get(span, layer.depth))
+        work.append(unwrap(layer))
     return [(KINDS[kind], start, end, depth) for (start, kind, end), depth in sorted(found.items())]
 
 

@@ -103,6 +103,18 @@ def test_secrets_are_found_in_wrapped_base64(width, end):
         assert [f[0] for f in secret_scan.find_secrets(text)] == ["assign"]
 
 
+def test_secrets_are_found_anywhere_in_large_compressed_data():
+    # Every credential here is made up for the test.
+    secret = "password = hunter2hunter2"
+    log = "a line of a log é\n" * 1_000_000
+    for text in (secret + "\nxx" + log, "x" * 9 + log + secret):
+        assert text.encode()[(1 << 24) - 1 : (1 << 24) + 1] == "é".encode()  # a round size ends within a character
+        packed = base64.b64encode(zlib.compress(text.encode())).decode()
+        assert secret_scan.find_secrets(packed) == [("assign", 0, len(packed), 1)]
+    parts = [b"one line\n" * 9 + b"token: abc", b"def\n" + b"QUJD" * 16 + b"\n", b"QUJD" * 16 + b"\n", b"QUJD\nend"]
+    assert list(secret_scan._whole_lines(iter(parts))) == [b"one line\n" * 9, b"".join(parts)[81:]]
+
+
 def test_plain_secrets_follow_the_patterns(spark):
     # Every credential here is made up for the test.
     text = "x Token:abcdef, secret=token:abcdefg AKIA" + "Z" * 16 + " AKIAZZ " + "0a" * 12 + " api_key='abc' passwd = 'longer_value'"
