@@ -4,7 +4,8 @@ Keeping every suffix of a corpus would cost many times its size. Only suffixes t
 minimiser are kept: the word whose following words hash lowest among ``SPACING`` neighbours. The
 choice depends on content alone, so copies of a passage keep the same suffixes. Suffixes are sorted
 across the cluster by the words that follow, neighbours in that order are compared, and each match
-is extended to the left and right.
+is extended to the left and right. Where more than two different contexts surround the same words,
+the best partner need not be a neighbour; there, whole windows of ``LEAST`` words are counted as well.
 
 Sizes are chosen so that every passage of ``LEAST`` words holds a kept suffix together with the
 ``KEY`` words after it. Suffixes whose next ``KEY`` words occur once are dropped before sorting.
@@ -104,6 +105,56 @@ def _compare_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield held.iloc[-1:].assign(start=-1, end=-1)
 
 
+def _windows(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All runs of ``LEAST`` words around the key of each row: row number, words before the key, hash."""
+    total, inside = [], []
+    for side in (rows.left, rows.right):
+        words = np.frombuffer(b"".join(side), ">u4").reshape(-1, AROUND).astype(np.uint64)
+        sums = np.zeros_like(words)  # column k has the hash of the k words next to the key
+        for k in range(1, AROUND):
+            sums[:, k] = shingles.mix(sums[:, k - 1] + words[:, k - 1])
+        total.append(sums)
+        inside.append(np.concatenate([np.ones((len(words), 1), bool), words[:, :-1] > 0], 1))
+    key = shingles.mix(rows.key.to_numpy(np.int64).view(np.uint64)[:, None] + np.arange(AROUND, dtype=np.uint64))
+    hashes = shingles.mix(shingles.mix(key ^ total[0]) + total[1][:, ::-1])
+    row, before = np.nonzero(inside[0] & inside[1][:, ::-1])
+    return row, before, hashes[row, before].view(np.int64)
+
+
+def _shared_windows(suffix: DataFrame) -> DataFrame:
+    """Runs of ``LEAST`` words that other documents have too, where sorting may miss the partner.
+
+    Suffixes with the same whole context in two documents are neighbours in any order, so they
+    only serve as partners here, one for all.
+    """
+    id_type = suffix.schema["doc_id"].dataType.simpleString()
+    contexts = suffix.select("key", F.xxhash64("left", "right").alias("context")).distinct()
+    crowded = stage_once(contexts.groupBy("key").agg(F.count("*").alias("n")).where("n > 2").select("key"), "crowded")
+    rows = suffix.where(bloom.maybe_in(bloom.fill(crowded), F.col("key")))
+    context = stage_once(rows.groupBy("key", "left", "right").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")), "contexts")
+
+    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            row, _, window = _windows(batch)
+            yield pd.DataFrame({"window": window, "a": batch.a.to_numpy()[row], "b": batch.b.to_numpy()[row]})
+
+    counted = context.mapInPandas(windows, f"window long, a {id_type}, b {id_type}").groupBy("window").agg(F.min("a").alias("a"), F.max("b").alias("b"))
+    shared = stage_once(counted.where("a <> b").select("window"), "shared_windows")
+    plane = suffix.sparkSession.sparkContext.broadcast(bloom.fill(shared))
+    whole = F.xxhash64("key", "left", "right")
+    alone = bloom.fill(context.where("a = b").select(whole.alias("h")))
+
+    def spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            row, before, window = _windows(batch)
+            kept = bloom.lookup(plane.value, window)
+            start = batch.place.to_numpy()[row[kept]] - before[kept]
+            yield pd.DataFrame({"window": window[kept], "doc_id": batch.doc_id.to_numpy()[row[kept]], "start": start, "end": start + LEAST})
+
+    found = rows.where(bloom.maybe_in(alone, whole)).mapInPandas(spans, f"window long, doc_id {id_type}, start long, end long")
+    return found.join(shared, "window").select("doc_id", "start", "end")
+
+
 def find_passages(docs: DataFrame) -> DataFrame:
     """Documents that hold a passage of 50 or more words found in another document too.
 
@@ -137,14 +188,14 @@ def find_passages(docs: DataFrame) -> DataFrame:
     columns = f"key long, right binary, left binary, doc_id {id_type}, place long"
     suffix = stage_once(docs.where("doc_id is not null").mapInPandas(suffixes, columns), "suffixes")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = None
+    found = _shared_windows(suffix)
     for order in (["key", "right", "left", "doc_id", "place"], ["key", "left", "right", "doc_id", "place"]):
         # ranges also part suffixes that very many documents share
         compared = stage_once(suffix.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInPandas(_compare_sorted, columns + ", start long, end long"), "compared")
         edges = compared.where("start = -1").select(suffix.columns)  # two rows per partition
         across = edges.coalesce(1).sortWithinPartitions(*order).mapInPandas(_compare_sorted, columns + ", start long, end long")
         spans = compared.unionByName(across).where("start >= 0").select("doc_id", "start", "end")
-        found = spans if found is None else found.unionByName(spans)
+        found = found.unionByName(spans)
     in_text = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     merged = found.distinct().withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")).withColumn("k", F.sum("new").over(in_text))

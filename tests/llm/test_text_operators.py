@@ -136,6 +136,26 @@ def test_repeated_passages_are_found_whole(spark):
     assert repeated_passages.find_passages(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_passages_are_found_among_many_shorter_quotes(spark):
+    r = random.Random(11)
+    texts = []
+    for p in range(8):  # two documents share 50 words, a hundred others quote fewer of them
+        passage = made_up_words(3000 + p, 50)
+        quotes = [passage, passage]
+        for n in [r.randrange(40, 50) for _ in range(100)]:
+            start = r.randrange(51 - n)
+            quotes.append(passage[start : start + n])
+        texts += [made_up_words(r.random(), 40) + q + made_up_words(r.random(), 40) for q in quotes]
+    holders = defaultdict(set)
+    for i, t in enumerate(texts):
+        for k in range(len(t) - 49):
+            holders[tuple(t[k : k + 50])].add(i)
+    expected = {i for held in holders.values() if len(held) > 1 for i in held}
+    got = {x.doc_id: [tuple(p) for p in x.passages] for x in repeated_passages.find_passages(frame(spark, [" ".join(t) for t in texts])).collect()}
+    assert set(got) == expected and len(expected) >= 16
+    assert all(got[102 * p + k] == [(40, 90)] for p in range(8) for k in (0, 1))
+
+
 def brute_components(texts):
     sets = []
     for t in texts:
