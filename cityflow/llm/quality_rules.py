@@ -20,6 +20,7 @@ Rule = Callable[[Column], Column]
 
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"  # scripts without blanks between words
 
 
 def _covered_words(hashes: Column) -> Column:
@@ -89,8 +90,12 @@ def repeated_lines(text: Column) -> Column:
 
 
 def odd_word_length(text: Column) -> Column:
-    """Words shorter than 2 or longer than 15 characters on average: split letters or encoded data."""
-    size = lambda w: T.let(F.char_length(F.array_join(w, "")), lambda n: (n < 2 * F.size(w)) | (n > 15 * F.size(w)))
+    """Words shorter than 2 or longer than 15 characters on average: split letters or encoded data.
+
+    Texts mostly in scripts that put no blanks between words may have longer ones.
+    """
+    spaced = lambda w: F.char_length(F.regexp_replace(F.array_join(w, ""), UNSPACED, ""))
+    size = lambda w: T.let(F.char_length(F.array_join(w, "")), lambda n: (n < 2 * F.size(w)) | ((n > 15 * F.size(w)) & (2 * spaced(w) >= n)))
     return T.let(T.words(text), size)
 
 

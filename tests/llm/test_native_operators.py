@@ -124,3 +124,11 @@ def test_preference_pairs_share_the_prompt(spark):
     assert learned(got[1].rejected, got[1].rejected_mask) == ["No<|end|>"]
     assert got[3].chosen == "" and learned(got[3].rejected, got[3].rejected_mask) == ["A<|end|>"]
     assert got[2].n_prompt_turns == 0 and got[2].chosen == "<|user|>\n<|end|>\n" and got[2].rejected == ""
+
+
+def test_long_words_are_odd_only_in_scripts_with_blanks(spark):
+    chinese, thai = "今天的天气很好我们一起去公园散步吧，" * 2, "วันนี้อากาศดีมากเราไปเดินเล่นกันเถอะ"
+    texts = [" ".join([chinese] * 12), " ".join([thai] * 12), " ".join(["x" * 30] * 12), " ".join(["x" * 30 + "今天"] * 12)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = rows.select("doc_id", quality_rules.odd_word_length(F.col("text")).alias("odd")).orderBy("doc_id").collect()
+    assert [r.odd for r in found] == [False, False, True, True]
