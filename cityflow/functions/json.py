@@ -51,6 +51,16 @@ def array(v: Column | str, path: str = "$") -> Column:
     return F.try_variant_get(_col(v), path, "array<variant>")
 
 
+def members(v: Column | str) -> Column:
+    """What an object or array holds, as ``array<struct<step, value>>``; NULL for a scalar.
+
+    ``step`` is '.' and the key, or '[]' for an array element whatever its position.
+    """
+    named = F.transform(F.map_entries(F.try_variant_get(_col(v), "$", "map<string,variant>")), lambda e: F.struct(F.concat(F.lit("."), e.key).alias("step"), e.value.alias("value")))
+    listed = F.transform(array(v), lambda x: F.struct(F.lit("[]").alias("step"), x.alias("value")))
+    return F.coalesce(named, listed)
+
+
 def lenient_bigint(v: Column | str, path: str = "$") -> Column:
     """Integer or integer text at ``path``; NULL for anything else ('late', '', 1.5, '-30.0')."""
     return text(v, path).try_cast("bigint")
@@ -74,4 +84,6 @@ def strict_double(v: Column | str, path: str = "$") -> Column:
 
 def epoch_seconds(v: Column | str, path: str) -> Column:
     """Epoch seconds (number or integer text) at ``path`` as a timestamp; bad text fails the job."""
-    return F.timestamp_seconds(strict_bigint(v, path))
+    x = node(v, path)
+    written_out = kind(x).rlike("^(DOUBLE|DECIMAL|FLOAT)")  # such as 1.7724096e9
+    return F.when(written_out, F.timestamp_seconds(F.try_variant_get(x, "$", "double"))).otherwise(F.timestamp_seconds(strict_bigint(x)))

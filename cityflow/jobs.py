@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityflow.plans import build as B
+from cityflow.plans import drift as D
 from cityflow.plans import feed_reports as FR
 from cityflow.plans import incident_reports as IR
 from cityflow.plans import quality as Q
@@ -379,6 +380,11 @@ def payload_shape_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.payload_shape_checks(raws)
 
 
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of every feed's payloads, with its kind and first and last sighting."""
+    return D.schema_drift_report(_all_raw(spark, data_dir))
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 22 column assertions over staging and warehouse models, as one suite."""
     transit = stage_once(_transit(spark, data_dir))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityflow.sources.raw import INCIDENTS_SOURCE, TRANSIT_SOURCE, WEATHER_SOURCE
+from cityflow.sources.raw import INCIDENTS_SOURCE, TRANSIT_SOURCE, WEATHER_SOURCE, spread_payloads
 
 # Feed folder name -> envelope source tag.
 FEED_SOURCES = {
@@ -81,7 +81,7 @@ def classify(listing: DataFrame) -> DataFrame:
         .when(F.col("raw_data").rlike(_JSON_BLANK), F.lit("empty"))
         .when(~is_single_json_value(F.col("raw_data")), F.lit("invalid_json"))
     )
-    df = listing.select(*LISTING_COLUMNS, text.alias("raw_data"), feed_of(F.col("path")).alias("feed"))
+    df = spread_payloads(listing).select(*LISTING_COLUMNS, text.alias("raw_data"), feed_of(F.col("path")).alias("feed"))
     return df.select("*", reason.alias("reason"), source_of(F.col("feed")).alias("source"))
 
 

@@ -85,6 +85,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_payloads(raw: DataFrame) -> DataFrame:
+    """Deal payload rows to all cores before they are parsed, where a scan has fewer splits.
+
+    A small table of large payloads sits in few files and row groups, so its parsing would leave
+    cores idle. Tables with enough splits are read where they are. Rows do not change.
+    """
+    if raw.isStreaming:
+        return raw
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    return raw.repartition(2 * cores) if raw.rdd.getNumPartitions() < cores else raw
+
+
 def payload_digest(raw: str = "raw_data") -> F.Column:
     """Lower-case hex SHA-256 of the payload's UTF-8 bytes, as reported to users."""
     return F.sha2(F.col(raw).cast("binary"), 256)
