@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityflow.plans import build as B
+from cityflow.plans import daily_load as DL
 from cityflow.plans import drift as D
 from cityflow.plans import feed_reports as FR
 from cityflow.plans import incident_reports as IR
@@ -449,6 +450,14 @@ def ingest_landed_files(spark: SparkSession, data_dir: str, root: str | None = N
     return spark.read.parquet(root).select("path", "source", "ingested_at", "raw_data")
 
 
+def daily_warehouse_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load landed files into lasting tables under ``root`` and bring the warehouse up to date.
+
+    One run per date on which files landed; files that an earlier call loaded are skipped.
+    """
+    return DL.load_by_date(spark, root or new_run_folder(spark, "daily"), _raw(spark, data_dir, LANDED_FILES))
+
+
 def _merge_daily(spark: SparkSession, data_dir: str, table: str, feed: str, root: str | None) -> DataFrame:
     """Merge a raw table into the current table under ``root`` one UTC ingest date at a time.
 

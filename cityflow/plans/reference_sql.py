@@ -2,7 +2,8 @@
 
 Each file is a query over the raw tables registered under their names (``transit_raw``,
 ``weather_raw``, ``incidents_raw``). A file that builds on staging models starts with a
-``-- uses: stg_transit, ...`` line; ``reference_sql`` then prepends those models as CTEs. The SQL
+``-- uses: stg_transit, ...`` line; ``reference_sql`` then prepends those models as CTEs. A name
+in the folder ``landed`` stands for a raw table as the daily load fills it. The SQL
 computes straight from the JSON text with DuckDB's JSON functions, independently of the Spark
 plans, and is used to test them.
 """
@@ -36,7 +37,7 @@ def reference_sql(name: str) -> str:
     uses, body = _text(name)
     if not uses:
         return body
-    ctes = ",\n".join(f"{u} AS (\n{reference_sql(u)}\n)" for u in uses)
+    ctes = ",\n".join(f"{u.split('/')[-1]} AS (\n{reference_sql(u)}\n)" for u in uses)
     lines = [ln for ln in body.splitlines() if not ln.startswith("--")]
     body = "\n".join(lines).strip()
     if body[:4].upper() == "WITH":
