@@ -289,6 +289,11 @@ def incident_resolution_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return IR.incident_resolution_hours(versions)
 
 
+def incident_nearest_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each request the nearest one for the same service in the day before."""
+    return IR.incident_nearest_repeat(_incidents(spark, data_dir))
+
+
 def incident_id_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests seen in two or more records across pulls, with the distinct statuses they carried."""
     return IR.incident_id_repeats(S.incident_record_versions(_raw(spark, data_dir, INCIDENTS_RAW)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cityflow.functions import measures as M
 from cityflow.functions import time as T
 from cityflow.operators.extract import bounded_extract, lookback
+from cityflow.operators.nearest import nearest_earlier
 from cityflow.operators.ranking import top_n
 from cityflow.operators.rolling import trailing
 from cityflow.plans.staging import INCIDENT_COLUMNS, INCIDENT_TIES
@@ -284,3 +285,18 @@ def incident_resolution_hours(versions: DataFrame) -> DataFrame:
         F.avg("_hours").alias("avg_resolution_hours"),
         F.max("_hours").alias("max_resolution_hours"),
     )
+
+
+REPEAT_WINDOW_HOURS = 24
+
+
+def incident_nearest_repeat(incidents: DataFrame, hours: int = REPEAT_WINDOW_HOURS) -> DataFrame:
+    """For each request the nearest one for the same service made shortly before: the likeliest
+    earlier report of the same problem.
+
+    Requests without a service, a request time or coordinates on the globe take no part.
+    """
+    located = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    known = incidents.where(F.col("service_name").isNotNull() & F.col("requested_datetime").isNotNull() & located)
+    near = nearest_earlier(known, "service_request_id", ["service_name"], "requested_datetime", "latitude", "longitude", hours * 3600)
+    return near.select(F.col("id").alias("service_request_id"), F.col("near_id").alias("nearest_request_id"), "distance_m", (F.col("apart_us") / 3_600_000_000).alias("hours_apart"))
