@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cityflow.plans import ad_hoc as AH
 from cityflow.plans import build as B
+from cityflow.plans import changes as C
 from cityflow.plans import daily_load as DL
 from cityflow.plans import drift as D
 from cityflow.plans import feed_reports as FR
@@ -447,6 +449,18 @@ def build_warehouse(spark: SparkSession, data_dir: str, root: str | None = None)
     )
 
 
+def warehouse_sql(spark: SparkSession, data_dir: str, statement: str = AH.CITY_DAYS) -> DataFrame:
+    """The rows of one SELECT statement over the staging and warehouse tables by name."""
+    raws = {"stg_transit": TRANSIT_RAW, "stg_weather": WEATHER_RAW, "stg_incidents": INCIDENTS_RAW}
+    models = {"stg_transit": S.stg_transit, "stg_weather": S.stg_weather, "stg_incidents": S.stg_incidents}
+    return AH.warehouse_sql(spark, {name: _raw(spark, data_dir, table) for name, table in raws.items()}, models, statement)
+
+
+def warehouse_last_day_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per warehouse table that the last day's pulls added, removed or restated."""
+    return C.warehouse_changes(_raw(spark, data_dir, TRANSIT_RAW), _raw(spark, data_dir, INCIDENTS_RAW))
+
+
 def ingest_landed_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land the saved files as raw envelopes (appended under a fresh folder) and return them."""
     root = root or new_run_folder(spark, "landing")
