@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityflow.plans import ad_hoc as AH
+from cityflow.plans import arrivals as AR
 from cityflow.plans import build as B
 from cityflow.plans import changes as C
 from cityflow.plans import daily_load as DL
@@ -200,6 +201,16 @@ def route_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.route_delay_percentiles(_transit(spark, data_dir))
 
 
+def route_headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each route's trips are spaced at each stop."""
+    return AR.route_headway_regularity(_raw(spark, data_dir, TRANSIT_RAW))
+
+
+def segment_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each route's trips take from one stop to the next."""
+    return AR.segment_running_times(_raw(spark, data_dir, TRANSIT_RAW))
+
+
 def transit_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop updates whose arrival delay changed between pulls under the same report time."""
     return TR.transit_corrections(S.flatten_transit(_raw(spark, data_dir, TRANSIT_RAW)))

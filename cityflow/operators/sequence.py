@@ -50,3 +50,19 @@ def next_value(df: DataFrame, ts: str, out: str, groups: Sequence[str] = ()) ->
     return rows.withColumn(out, F.coalesce("_within_next", "_next_bucket_min")).drop(
         "_within_next", "_next_bucket_min", BUCKET
     )
+
+
+def gaps(df: DataFrame, value: str, groups: Sequence[str], width: int) -> DataFrame:
+    """(*groups, gap): differences between consecutive values of each group, ties giving 0.
+
+    ``value`` is a whole number. Values are ordered within stretches of ``width``, so a group of
+    any size is spread over tasks; the gap from one stretch to the next comes from their ends.
+    """
+    groups = list(groups)
+    rows = df.select(*groups, F.col(value).alias("_at"), F.floor(F.col(value) / width).alias("_stretch"))
+    within = Window.partitionBy(*groups, "_stretch").orderBy("_at")
+    inside = rows.select(*groups, (F.col("_at") - F.lag("_at").over(within)).alias("gap"))
+    ends = rows.groupBy(*groups, "_stretch").agg(F.min("_at").alias("_first"), F.max("_at").alias("_last"))
+    across = Window.partitionBy(*groups).orderBy("_stretch")
+    between = ends.select(*groups, (F.col("_first") - F.lag("_last").over(across)).alias("gap"))
+    return inside.unionByName(between).where(F.col("gap").isNotNull())

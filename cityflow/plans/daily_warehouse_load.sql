@@ -1,4 +1,4 @@
--- uses: landing_rejects, landed/transit_raw, landed/weather_raw, landed/incidents_raw, build_warehouse
+-- uses: landing_rejects, shared/transit_raw, shared/weather_raw, shared/incidents_raw, build_warehouse
 -- Rows per table once all landed files are loaded; the models read the loaded files as raw tables.
 SELECT 'landing_rejects' AS table_name, count(*) AS row_count FROM landing_rejects
 UNION ALL SELECT 'transit_raw', count(*) FROM transit_raw

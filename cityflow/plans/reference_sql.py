@@ -2,8 +2,8 @@
 
 Each file is a query over the raw tables registered under their names (``transit_raw``,
 ``weather_raw``, ``incidents_raw``). A file that builds on staging models starts with a
-``-- uses: stg_transit, ...`` line; ``reference_sql`` then prepends those models as CTEs. A name
-in the folder ``landed`` stands for a raw table as the daily load fills it. The SQL
+``-- uses: stg_transit, ...`` line; ``reference_sql`` then prepends those models as CTEs. The
+folder ``shared`` holds steps that several queries use but that are no query themselves. The SQL
 computes straight from the JSON text with DuckDB's JSON functions, independently of the Spark
 plans, and is used to test them.
 """

@@ -81,13 +81,14 @@ def _parsed(raw: DataFrame, history: bool) -> DataFrame:
 # ---------------------------------------------------------------- transit
 
 
-def flatten_transit(raw: DataFrame, history: bool = False) -> DataFrame:
+def flatten_transit(raw: DataFrame, history: bool = False, arrivals: bool = False) -> DataFrame:
     """Every stop update of every transit envelope, typed; rows without a trip dropped.
 
     Entities are read from ``$.Entities`` (case-sensitive); elements that are not objects give no
     rows. ``recorded_at`` is ``TripUpdate.Timestamp`` in epoch seconds (strict); delays are
     lenient integers. With ``history``, rows also carry ``stop_sequence`` and the envelope
-    identity (digest and positions) used to count each distinct envelope once.
+    identity (digest and positions) used to count each distinct envelope once. With ``arrivals``,
+    they carry ``start_date`` and ``arrival_time`` (whole seconds, lenient).
     """
     ident = ["payload_sha256"] if history else []
     v = _parsed(raw, history)
@@ -99,9 +100,10 @@ def flatten_transit(raw: DataFrame, history: bool = False) -> DataFrame:
         J.text("e", "$.TripUpdate.Trip.TripId").alias("trip_id"),
         J.text("e", "$.TripUpdate.Trip.RouteId").alias("route_id"),
         J.epoch_seconds("e", "$.TripUpdate.Timestamp").alias("recorded_at"),
+        *([J.text("e", "$.TripUpdate.Trip.StartDate").alias("start_date")] if arrivals else []),
         J.array("e", "$.TripUpdate.StopTimeUpdates").alias("updates"),
     ).where(F.col("trip_id").isNotNull())
-    trip_cols = ["ingested_at", *ident, *(["entity_pos"] if history else []), "trip_id", "route_id", "recorded_at"]
+    trip_cols = ["ingested_at", *ident, *(["entity_pos"] if history else []), "trip_id", "route_id", "recorded_at", *(["start_date"] if arrivals else [])]
     if history:
         updates = trips.select(*trip_cols, F.posexplode("updates").alias("update_pos", "u"))
     else:
@@ -120,6 +122,7 @@ def flatten_transit(raw: DataFrame, history: bool = False) -> DataFrame:
         "recorded_at",
         "ingested_at",
         *extra,
+        *(["start_date", J.lenient_bigint("u", "$.Arrival.Time").alias("arrival_time")] if arrivals else []),
     )
 
 
