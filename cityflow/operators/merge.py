@@ -23,7 +23,11 @@ from cityflow.sources import tables
 
 @dataclass(frozen=True)
 class MergeSpec:
-    """How one feed's current table is keyed, ordered and partitioned."""
+    """How one feed's current table is keyed, ordered and partitioned.
+
+    Where the partition does not follow from the key, a newer version may belong to another one:
+    such tables set ``moves``, and a merge first looks up where the batch's keys are stored.
+    """
 
     table: str
     columns: Sequence[str]
@@ -31,6 +35,7 @@ class MergeSpec:
     ties: Sequence[str]
     schema: StructType
     partition: Callable[[], Column]
+    moves: bool = False
 
 
 def partition_value(spec: MergeSpec) -> Column:
@@ -49,6 +54,13 @@ def current_rows(spark: SparkSession, root: str, spec: MergeSpec, partitions: Se
     return spark.read.schema(spec.schema).parquet(*folders)
 
 
+def _partitions_holding(spark: SparkSession, root: str, spec: MergeSpec, batch: DataFrame) -> set[str]:
+    """Partitions in which keys of the batch are stored now. The table's key columns serve as the
+    index: only they and what the partition is made from are read."""
+    stored = current_rows(spark, root, spec).select(*spec.keys, partition_value(spec).alias("p"))
+    return {r.p for r in stored.join(batch.select(*spec.keys), list(spec.keys), "left_semi").select("p").distinct().collect()}
+
+
 def merge_batch(
     spark: SparkSession,
     root: str,
@@ -64,15 +76,18 @@ def merge_batch(
     """
     batch = staged.select(*spec.columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        touched = sorted(r.p for r in batch.select(partition_value(spec).alias("p")).distinct().collect())
+        touched = {r.p for r in batch.select(partition_value(spec).alias("p")).distinct().collect()}
         if not touched:
             return []
+        if spec.moves:
+            touched |= _partitions_holding(spark, root, spec, batch)
+        touched = sorted(touched)
         version = tables.new_version()
         old = current_rows(spark, root, spec, touched)
         merged = latest_by(old.unionByName(batch), spec.keys, ties=spec.ties)
         base = f"{root}/{spec.table}/{version}"
         written = tables.write_partitions(merged.withColumn("_p", partition_value(spec)), base, "_p")
-        updates = {spec.table: written}
+        updates = {spec.table: {p: written.get(p, "") for p in touched}}  # one may have lost its last row
         if derived:
             fresh = spark.read.schema(spec.schema).parquet(*written.values())
             for name, build in derived.items():

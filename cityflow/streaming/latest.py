@@ -30,9 +30,6 @@ from cityflow.plans import staging as S
 from cityflow.plans import warehouse as W
 from cityflow.sources import tables
 
-# Number of id-hash partitions of the current incident table (request ids carry no date).
-INCIDENT_BUCKETS = 64
-
 TRANSIT_SCHEMA = StructType(
     [
         StructField("trip_id", StringType()),
@@ -92,8 +89,8 @@ INCIDENT_FACT_SCHEMA = StructType(
     ]
 )
 
-# Current tables: transit and weather partition by the UTC date of the report/forecast hour (part
-# of the key), incidents by a hash of the request id.
+# Current tables partition by UTC date: transit and weather by that of the report or forecast hour,
+# which is part of the key, incidents by that of the request, which a newer version may correct.
 SPECS = {
     "transit": MergeSpec(
         "stg_transit", S.TRANSIT_COLUMNS, S.TRANSIT_KEY, S.TRANSIT_TIES, TRANSIT_SCHEMA,
@@ -105,7 +102,7 @@ SPECS = {
     ),
     "incidents": MergeSpec(
         "stg_incidents", S.INCIDENT_COLUMNS, S.INCIDENT_KEY, S.INCIDENT_TIES, INCIDENT_SCHEMA,
-        lambda: F.pmod(F.xxhash64("service_request_id"), F.lit(INCIDENT_BUCKETS)),
+        lambda: F.to_date("requested_datetime"), moves=True,
     ),
 }
 

@@ -179,3 +179,39 @@ def test_late_older_pull_never_replaces_newer_rows(spark):
     assert [r[3] for r in t1_s2] == [300]
     SL.merge_pulls(spark, root, "transit", older)
     assert rows_of(SL.current_table(spark, root, "transit")) == after
+
+
+def test_incident_batch_rewrites_only_the_request_dates_it_touches(spark):
+    from conftest import raw_frame
+
+    from cityflow.sources import tables
+
+    def pull(at, *requests):
+        records = [{"service_request_id": i, "requested_datetime": f"{day}T10:00:00.000", "status_description": s, "neighborhoods_sffind_boundaries": "Mission"} for i, day, s in requests]
+        return raw_frame(spark, "sf_311", {at: records})
+
+    first = pull("2026-04-09 02:00:00", *[(f"{d}{i}", f"2026-04-0{d}", "Open") for d in range(1, 9) for i in range(3)])
+    # Request 50 is closed, 60 turns out to be of another date, and 99 is new; 80 comes late with an old status.
+    second = pull("2026-04-10 02:00:00", ("50", "2026-04-05", "Closed"), ("60", "2026-04-07", "Open"), ("99", "2026-04-09", "Open"))
+    late = pull("2026-04-08 02:00:00", ("80", "2026-04-08", "New"))
+    root = tempfile.mkdtemp(prefix="dates-")
+    folders = lambda: tables.current_manifest(spark, root)["stg_incidents"]
+    SL.merge_pulls(spark, root, "incidents", first, facts=True)
+    before = folders()
+    touched = SL.merge_pulls(spark, root, "incidents", second, facts=True)
+    assert touched == ["2026-04-05", "2026-04-06", "2026-04-07", "2026-04-09"]
+    assert {d for d, f in folders().items() if before.get(d) != f} == set(touched)
+    SL.merge_pulls(spark, root, "incidents", late, facts=True)
+    model = S.stg_incidents(first.unionByName(second).unionByName(late))
+    assert rows_of(SL.current_table(spark, root, "incidents")) == rows_of(model)
+    assert rows_of(SL.current_fact(spark, root, "incidents")) == rows_of(W.fact_incident_trends(model))
+
+
+def test_a_date_that_lost_its_last_request_is_empty(spark):
+    from conftest import raw_frame
+
+    pulls = [raw_frame(spark, "sf_311", {at: [{"service_request_id": "1", "requested_datetime": f"{day}T10:00:00"}]}) for at, day in (("2026-04-09 02:00:00", "2026-04-01"), ("2026-04-10 02:00:00", "2026-04-02"))]
+    root = tempfile.mkdtemp(prefix="moved-")
+    for p in pulls:
+        SL.merge_pulls(spark, root, "incidents", p, facts=True)
+    assert rows_of(SL.current_table(spark, root, "incidents")) == rows_of(S.stg_incidents(pulls[1]))
