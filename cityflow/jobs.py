@@ -23,7 +23,7 @@ from cityflow.plans import staging as S
 from cityflow.plans import transit_reports as TR
 from cityflow.plans import warehouse as W
 from cityflow.plans import weather_reports as WR
-from cityflow.session import configure, new_run_folder, stage_once
+from cityflow.session import configure, new_run_folder
 from cityflow.sources import landing as L
 from cityflow.sources.raw import (
     INCIDENTS_RAW,
@@ -406,11 +406,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 22 column assertions over staging and warehouse models, as one suite."""
-    transit = stage_once(_transit(spark, data_dir))
-    weather = _weather(spark, data_dir)
-    incidents = stage_once(_incidents(spark, data_dir))
-    models = W.warehouse_models(spark, transit, weather, incidents)
-    return Q.check_report(models)
+    return Q.build_and_check(_transit(spark, data_dir), _weather(spark, data_dir), _incidents(spark, data_dir))
 
 
 # ------------------------------------------------------------------ landing

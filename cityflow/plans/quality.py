@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cityflow.functions import json as J
+from cityflow.plans import warehouse as W
+from cityflow.session import stage_once
 from cityflow.sources.raw import INCIDENTS_SOURCE, TRANSIT_SOURCE, WEATHER_SOURCE, spread_payloads
 
 # The project's column assertions: model -> columns that must not be NULL.
@@ -81,6 +83,31 @@ def check_report(
     return out.select(*REPORT_COLUMNS[:-1], (F.col("failures") == 0).alias("passed"))
 
 
+def _stage_checked(model: str, df: DataFrame) -> tuple[DataFrame, list[tuple[str, str, str, int]]]:
+    """Write a model's rows once, counting the NULLs of its not-null columns on the way."""
+    seen = Observation()
+    columns = NOT_NULL_RULES[model]
+    staged = stage_once(df.observe(seen, *[F.count_if(F.col(c).isNull()).alias(c) for c in columns]), model)
+    return staged, [(model, c, "not_null", seen.get[c]) for c in columns]
+
+
+def build_and_check(transit: DataFrame, weather: DataFrame, incidents: DataFrame) -> DataFrame:
+    """The report of ``check_report`` over the staging models and the warehouse built from them.
+
+    The not-null rules of the large staging models are counted while these are written, so they
+    cost no pass of their own.
+    """
+    staged, found = {}, []
+    for name, df in (("stg_transit", transit), ("stg_weather", weather), ("stg_incidents", incidents)):
+        staged[name], counts = _stage_checked(name, df)
+        found += counts
+    spark = transit.sparkSession
+    models = W.warehouse_models(spark, staged["stg_transit"], staged["stg_weather"], staged["stg_incidents"])
+    report = check_report(models, {m: c for m, c in NOT_NULL_RULES.items() if m not in staged})
+    counted = spark.createDataFrame(found, "model string, column_name string, rule string, failures bigint")
+    return counted.select("*", (F.col("failures") == 0).alias("passed")).unionByName(report)
+
+
 # Payload shape rules per feed tag: (path, required kind) pairs the staging models rely on.
 PAYLOAD_SHAPES = {
     WEATHER_SOURCE: [("$.current_weather", "OBJECT"), ("$.hourly", "OBJECT")],
