@@ -37,6 +37,7 @@ from cityflow.sources.raw import (
     read_table,
     table_path,
 )
+from cityflow.streaming import alerts as SA
 from cityflow.streaming import checks as SC
 from cityflow.streaming import ingest as SI
 from cityflow.streaming import latest as SL
@@ -563,6 +564,14 @@ def stream_payload_shape_checks(spark: SparkSession, data_dir: str, root: str |
     return SC.reported_problems(spark, f"{root}/problems")
 
 
+def stream_quality_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream all three raw tables and report missing values and repeated request ids per pull."""
+    root = root or new_run_folder(spark, "alerts")
+    streams = [_table_stream(spark, data_dir, table) for table in (WEATHER_RAW, TRANSIT_RAW, INCIDENTS_RAW)]
+    SA.stream_alerts(streams, root, f"{root}/_checkpoint").awaitTermination()
+    return SA.alerts(spark, root)
+
+
 def stream_ingest_landing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream landed files into raw envelope tables, each path exactly once."""
     root = root or new_run_folder(spark, "stream-landing")

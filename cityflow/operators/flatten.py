@@ -48,11 +48,13 @@ def zip_json_arrays(
     keep: Sequence[str] = (),
     index_alias: str = "index_value",
     position: str | None = None,
+    keep_missing: bool = False,
 ) -> DataFrame:
     """Parallel JSON arrays to rows, one row per position of the array at ``index_path``.
 
     The index array alone sets the row count: a shorter array reads as NULL at missing positions
-    and a longer one is cut. Positions whose index element is missing or JSON null give no row.
+    and a longer one is cut. Positions whose index element is missing or JSON null give no row,
+    unless ``keep_missing``.
     Each output column is a Variant element; the caller types it.
     """
     empty = F.array().cast("array<variant>")
@@ -71,4 +73,4 @@ def zip_json_arrays(
         out = list(keep)
     rows = rows.select(*out, *[F.col("_element")[n].alias(n) for n in names])
     idx = F.col(index_alias)
-    return rows.where(idx.isNotNull() & ~F.is_variant_null(idx))
+    return rows.where(idx.isNotNull() if keep_missing else idx.isNotNull() & ~F.is_variant_null(idx))

@@ -81,14 +81,15 @@ def _parsed(raw: DataFrame, history: bool) -> DataFrame:
 # ---------------------------------------------------------------- transit
 
 
-def flatten_transit(raw: DataFrame, history: bool = False, arrivals: bool = False) -> DataFrame:
+def flatten_transit(raw: DataFrame, history: bool = False, arrivals: bool = False, keyless: bool = False) -> DataFrame:
     """Every stop update of every transit envelope, typed; rows without a trip dropped.
 
     Entities are read from ``$.Entities`` (case-sensitive); elements that are not objects give no
     rows. ``recorded_at`` is ``TripUpdate.Timestamp`` in epoch seconds (strict); delays are
     lenient integers. With ``history``, rows also carry ``stop_sequence`` and the envelope
     identity (digest and positions) used to count each distinct envelope once. With ``arrivals``,
-    they carry ``start_date`` and ``arrival_time`` (whole seconds, lenient).
+    they carry ``start_date`` and ``arrival_time`` (whole seconds, lenient). ``keyless`` keeps rows
+    without a trip.
     """
     ident = ["payload_sha256"] if history else []
     v = _parsed(raw, history)
@@ -102,7 +103,8 @@ def flatten_transit(raw: DataFrame, history: bool = False, arrivals: bool = Fals
         J.epoch_seconds("e", "$.TripUpdate.Timestamp").alias("recorded_at"),
         *([J.text("e", "$.TripUpdate.Trip.StartDate").alias("start_date")] if arrivals else []),
         J.array("e", "$.TripUpdate.StopTimeUpdates").alias("updates"),
-    ).where(F.col("trip_id").isNotNull())
+    )
+    trips = trips if keyless else trips.where(F.col("trip_id").isNotNull())
     trip_cols = ["ingested_at", *ident, *(["entity_pos"] if history else []), "trip_id", "route_id", "recorded_at", *(["start_date"] if arrivals else [])]
     if history:
         updates = trips.select(*trip_cols, F.posexplode("updates").alias("update_pos", "u"))
@@ -150,12 +152,12 @@ def transit_update_versions(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- weather
 
 
-def flatten_weather(raw: DataFrame, history: bool = False) -> DataFrame:
+def flatten_weather(raw: DataFrame, history: bool = False, keyless: bool = False) -> DataFrame:
     """Every forecast hour of every weather envelope, typed.
 
     Positions run over ``hourly.time``; measures are read at the same position (missing or JSON
     null gives NULL, extra elements are ignored). Times parse strictly as UTC and measures cast
-    strictly to double, so non-numeric text fails the job.
+    strictly to double, so non-numeric text fails the job. ``keyless`` keeps hours without a time.
     """
     ident = ["payload_sha256"] if history else []
     v = _parsed(raw, history)
@@ -167,6 +169,7 @@ def flatten_weather(raw: DataFrame, history: bool = False) -> DataFrame:
         keep=["ingested_at", *ident],
         index_alias="time",
         position="hour_pos" if history else None,
+        keep_missing=keyless,
     )
     typed = rows.select(
         F.to_timestamp(J.text("time"), WEATHER_TIME_FORMAT).alias("recorded_at"),
@@ -174,7 +177,7 @@ def flatten_weather(raw: DataFrame, history: bool = False) -> DataFrame:
         "ingested_at",
         *([*ident, "hour_pos"] if history else []),
     )
-    return typed.where(F.col("recorded_at").isNotNull())
+    return typed if keyless else typed.where(F.col("recorded_at").isNotNull())
 
 
 def stg_weather(raw: DataFrame) -> DataFrame:
@@ -192,18 +195,19 @@ def weather_forecast_vintages(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- incidents
 
 
-def flatten_incidents(raw: DataFrame, history: bool = False, updates: bool = False) -> DataFrame:
+def flatten_incidents(raw: DataFrame, history: bool = False, updates: bool = False, keyless: bool = False) -> DataFrame:
     """Every record of every incident envelope whose payload is a top-level array, typed.
 
     Text fields are scalar text (NULL for missing, null, object or array); the request time parses
     strictly as UTC; coordinates are lenient doubles. Records without an id are dropped. The
     staged ``source`` is the record's channel, not the envelope tag. With ``updates``, rows also
-    carry ``updated_datetime`` (the record's last-update time, read leniently).
+    carry ``updated_datetime`` (the record's last-update time, read leniently). ``keyless`` keeps
+    records without an id, whatever stands in the array.
     """
     ident = ["payload_sha256"] if history else []
     v = _parsed(raw, history)
     records = explode_json(v, "v", "$", "r", keep=["ingested_at", *ident], position="record_pos" if history else None)
-    records = records.where(J.text("r", "$.service_request_id").isNotNull())
+    records = records if keyless else records.where(J.text("r", "$.service_request_id").isNotNull())
     return records.select(
         J.text("r", "$.service_request_id").alias("service_request_id"),
         F.to_timestamp(J.text("r", "$.requested_datetime"), INCIDENT_TIME_FORMAT).alias("requested_datetime"),
