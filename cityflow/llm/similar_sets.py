@@ -190,7 +190,10 @@ def _qualifying(tokens: DataFrame, grouped: DataFrame, largest_only: bool) -> Da
 
 
 def _opened_links(docs: DataFrame, classes: DataFrame, tokens: DataFrame, groups: DataFrame, largest_only: bool) -> DataFrame:
-    """Links (u, v) between classes of different groups, from comparing with all opened members."""
+    """Links (u, v) between classes of different groups, from comparing with all opened members.
+
+    A group is connected already, so one link into each block of its members is enough.
+    """
     grouped = stage_once(classes.join(groups, "node", "left").select("node", F.coalesce("label", "node").alias("group")), "grouped")
     asked = _qualifying(tokens, grouped, largest_only)
     member = asked.select("opened").distinct().join(grouped.select("node", F.col("group").alias("opened")), "opened")
@@ -219,7 +222,8 @@ def _opened_links(docs: DataFrame, classes: DataFrame, tokens: DataFrame, groups
                 n = high - low
                 at = np.repeat(low - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
                 both = np.bincount(owner[at], minlength=len(have))
-                out += [(node, x) for x in nodes[100 * both >= 75 * (size + sizes - both)]]
+                linked = np.flatnonzero(100 * both >= 75 * (size + sizes - both))
+                out += [(node, nodes[k]) for k in linked[:1]]
         return pd.DataFrame(out, columns=["u", "v"]).astype("int64")
 
     keys = ["opened", "block", "part"]
