@@ -176,14 +176,20 @@ def find_passages(docs: DataFrame) -> DataFrame:
 
     def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, words in zip(batch.doc_id, shingles.word_hashes(batch.text.tolist()), strict=True):
+            found: dict[str, list] = {"key": [], "right": [], "left": [], "place": []}
+            counts = np.zeros(len(batch), np.int64)
+            for i, words in enumerate(shingles.word_hashes(batch.text.tolist())):
                 starts = kept_suffixes(words)
                 key = _keys(words, starts)
                 kept = bloom.lookup(plane.value, key)
                 if kept.any():
                     starts = starts[kept]
-                    after = _context(words, starts, KEY + np.arange(AROUND))
-                    yield pd.DataFrame({"key": key[kept], "right": after, "left": _context(words, starts, -1 - np.arange(AROUND)), "doc_id": doc_id, "place": starts})
+                    counts[i] = len(starts)
+                    parts = key[kept], _context(words, starts, KEY + np.arange(AROUND)), _context(words, starts, -1 - np.arange(AROUND)), starts
+                    for column, part in zip(found.values(), parts, strict=True):
+                        column.extend(part)
+            if counts.any():
+                yield pd.DataFrame(found | {"doc_id": np.repeat(batch.doc_id.to_numpy(), counts)})
 
     columns = f"key long, right binary, left binary, doc_id {id_type}, place long"
     suffix = stage_once(docs.where("doc_id is not null").mapInPandas(suffixes, columns), "suffixes")
