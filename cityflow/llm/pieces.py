@@ -231,31 +231,33 @@ def _vocabulary(model: bytes) -> Vocabulary:
     return _vocabularies[hash(model)]
 
 
-def _gathered(batches: Iterator[pd.DataFrame], text: str) -> Iterator[list[pd.DataFrame]]:
-    """Batches put together until they have about TOGETHER characters; more text shares more words."""
+def _gathered(batches: Iterator[pd.DataFrame], text: str, together: int) -> Iterator[list[pd.DataFrame]]:
+    """Batches put together until they have about that many characters; more text shares more words."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)
         size += int(batch[text].str.len().sum())
-        if size >= TOGETHER:
+        if size >= together:
             yield held
             held, size = [], 0
     if held:
         yield held
 
 
-def encode_rows(rows: DataFrame, model: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode_rows(rows: DataFrame, model: bytes, text: str = "text", ids: str = "ids", together: int = TOGETHER) -> DataFrame:
     """``rows`` with a further column: the array of the ids of the text, empty for null or no text.
 
-    An input column that has the new one's name is replaced.
+    An input column that has the new one's name is replaced. ``together`` characters of text are
+    encoded at a time; fewer take less memory and more time.
     """
     rows = rows.drop(ids)
     small_batches(rows.sparkSession)
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for held in _gathered(batches, text):
+        for held in _gathered(batches, text, together):
             found = encode_texts([t for batch in held for t in batch[text]], _vocabulary(model))
-            for batch in held:
+            while held:  # a batch that is passed on is let go
+                batch = held.pop(0)
                 batch[ids] = [next(found) for _ in range(len(batch))]
                 yield batch
 
