@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add the SentencePiece ids of each text."""
-    return pieces.encode_rows(docs, pieces.read_model(tokenizer_file("piece_bpe_32k.model")))
+    return pieces.encode_rows(docs, pieces.read_model(tokenizer_file("piece_bpe_32k.model")), together=1 << 20)
 
 
 STAGES = [
