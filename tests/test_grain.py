@@ -50,6 +50,12 @@ GRAINS = {
     "daily_feed_coverage": ["date"],
     "payload_shape_checks": ["ingested_at", "source", "path", "problem"],
     "quality_report": ["model", "column_name", "rule"],
+    "schema_drift_report": ["source", "path", "kind"],
+    "incident_nearest_repeat": ["service_request_id"],
+    "route_headway_regularity": ["route_id", "stop_id"],
+    "segment_running_times": ["route_id", "from_stop_id", "to_stop_id"],
+    "warehouse_sql": ["date"],
+    "warehouse_last_day_changes": ["table_name"],
     "landing_rejects": ["path"],
     "landing_duplicate_files": ["content_sha256"],
 }

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cityflow.functions import json as J
 from cityflow.plans import staging as S
-from cityflow.sources.raw import INCIDENTS_SOURCE, TRANSIT_SOURCE, WEATHER_SOURCE
+from cityflow.sources.raw import INCIDENTS_SOURCE, TRANSIT_SOURCE, WEATHER_SOURCE, spread_payloads
 from conftest import raw_frame, rows_of, ts
 from fixtures import INCIDENT_PULLS, TRANSIT_PULLS, WEATHER_PULLS
 
@@ -110,3 +111,17 @@ def test_flatten_parses_each_payload_once(spark):
     plan = S.stg_weather(raw_frame(spark, WEATHER_SOURCE, WEATHER_PULLS))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("parseJson") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_spreading_payloads_changes_no_row(spark):
+    raw = raw_frame(spark, "511_transit", TRANSIT_PULLS)
+    one, many = raw.coalesce(1), raw.repartition(4 * spark.sparkContext.defaultParallelism)
+    assert spread_payloads(one).rdd.getNumPartitions() > 1
+    assert spread_payloads(many).rdd.getNumPartitions() == many.rdd.getNumPartitions()
+    assert rows_of(spread_payloads(one)) == rows_of(spread_payloads(many)) == rows_of(raw)
+
+
+def test_epoch_times_may_have_an_exponent(spark):
+    values = spark.createDataFrame([(f'{{"t": {v}}}',) for v in ("1775462400", '"1775462400"', "1.7754624e9", "null", "{}")], "j string")
+    seconds = values.select(F.unix_seconds(J.epoch_seconds(J.parse("j"), "$.t")).alias("s"))
+    assert [r.s for r in seconds.collect()] == [1775462400] * 3 + [None] * 2
