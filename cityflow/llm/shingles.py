@@ -28,7 +28,7 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def _power(base: int, n: int) -> np.ndarray:
-    if len(_powers.get(base, ())) < n:
+    if base not in _powers or len(_powers[base]) < n:
         steps = np.full(max(n, BLOCK + 1), base, np.uint64)
         steps[0] = 1
         _powers[base] = np.cumprod(steps)
