@@ -3,6 +3,9 @@
 A pair is two conversations, one chosen and one rejected. The turns both begin with are the prompt
 and are rendered once; what follows is rendered for either side, with a mask that says which
 characters a model should learn from: the assistant's words, not the turn markers or the user's.
+
+No text can pass for a turn marker: ``<|`` inside a text is written ``<\\|`` (and ``<\\`` is written
+``<\\\\``), and ``<``, ``|``, ``>`` and the backslash in a role have a backslash before them.
 """
 
 from __future__ import annotations
@@ -13,9 +16,9 @@ from pyspark.sql import functions as F
 
 def _turns(rows: DataFrame, side: str) -> DataFrame:
     """One row per pair and turn; of rows that repeat a turn the smallest role and text count."""
-    filled = rows.where("pair_id is not null and turn is not null").select(
-        "pair_id", "turn", F.struct(F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("said")
-    )
+    role = F.regexp_replace(F.coalesce("role", F.lit("")), r"[<|>\\]", r"\\$0")
+    text = F.regexp_replace(F.coalesce("text", F.lit("")), r"<(?=[|\\])", r"<\\")
+    filled = rows.where("pair_id is not null and turn is not null").select("pair_id", "turn", F.struct(role.alias("role"), text.alias("text")).alias("said"))
     return filled.groupBy("pair_id", "turn").agg(F.min("said").alias(side))
 
 
