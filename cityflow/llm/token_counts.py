@@ -8,6 +8,7 @@ token that crosses a border is counted by an explicit rule.
 from __future__ import annotations
 
 import base64
+import re
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A run of white space is one unit but for its last character before a word. The pattern's look-ahead
+# fails on very long runs, so these are encoded apart, as the unit they are.
+LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 RULES = ("first", "last", "largest")
 FIELDS = "struct<start:int,end:int,n_tokens:int>"
 
@@ -46,10 +50,21 @@ def attribute(ends: np.ndarray, borders: np.ndarray, rule: str) -> np.ndarray:
     return np.bincount(first, minlength=len(borders))
 
 
-def count_by_line(text: Column, ranks: dict[bytes, int], rule: str = "first", pattern: str = PATTERN) -> Column:
+def _encode(text: str, by_pattern: tiktoken.Encoding, as_unit: tiktoken.Encoding) -> list[int]:
+    """Tokens of a text whose very long runs of white space skip the pattern."""
+    ids, at = [], 0
+    for run in LONG_BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += by_pattern.encode_ordinary(text[at : run.start()]) + as_unit.encode_ordinary(text[run.start() : end])
+        at = end
+    return ids + by_pattern.encode_ordinary(text[at:])
+
+
+def count_by_line(text: Column, ranks: dict[bytes, int], rule: str = "first") -> Column:
     """Array of a text's lines: start and end in code points (line end included) and tokens.
 
-    The counts add up to the tokens of the whole text. A null or empty text has no lines.
+    The counts add up to the tokens of the whole text, however long it is. A null or empty text has
+    no lines.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
@@ -58,7 +73,7 @@ def count_by_line(text: Column, ranks: dict[bytes, int], rule: str = "first", pa
     @F.pandas_udf(f"array<{FIELDS}>")
     def count(texts: pd.Series) -> pd.Series:
         if not shared:
-            shared["encoding"] = tiktoken.Encoding("given", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+            shared["encodings"] = [tiktoken.Encoding(p, pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (PATTERN, r"[\s\S]+")]
             shared["lengths"] = np.zeros(max(ranks.values(), default=0) + 1, np.int64)
             shared["lengths"][list(ranks.values())] = [len(t) for t in ranks]
         out = []
@@ -67,7 +82,7 @@ def count_by_line(text: Column, ranks: dict[bytes, int], rule: str = "first", pa
             if not len(data):
                 out.append([])
                 continue
-            ends = np.cumsum(shared["lengths"][shared["encoding"].encode_ordinary(text)])
+            ends = np.cumsum(shared["lengths"][_encode(text, *shared["encodings"])])
             borders = np.flatnonzero(data == 10) + 1
             borders = borders if len(borders) and borders[-1] == len(data) else np.append(borders, len(data))
             points = np.cumsum((data & 0xC0) != 0x80)[borders - 1]
