@@ -9,12 +9,12 @@ found in any layer is reported as a span of the original.
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import re
 import zlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
+from urllib.parse import unquote_to_bytes
 
 import numpy as np
 import pandas as pd
@@ -29,8 +29,11 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+PACKED_64 = re.compile(r"(?:^|(?<=[/_-]))(?:H4sI|eJ|eN|eA|eF)")  # how compressed data begins in base64
 NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})")
-CONTROL = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f]")
+# Compressed data written as a URL part: escapes, and the bytes that need none as they are.
+PACKED = re.compile(r"(?:%1[Ff]%8[Bb]|x(?:%01|%5[Ee]|%9[Cc]|%[Dd][Aa]))(?:%[0-9A-Fa-f]{2}|[A-Za-z0-9_.~/!*'()+-])*")
+WIDE = re.compile(rb"(?:[\x09-\x7e]\x00){6}")  # text of two bytes a character
 OPEN_END = re.compile(rb"(?:[A-Za-z0-9+/_=%\\;&#{}-]{16}[ \t\r]*|[ \t\r]{40})\Z")  # of a line that encoded data may go on from
 INFLATED = 1 << 20  # bytes of compressed data unfolded at a time; bounds the memory, all of it is scanned
 
@@ -53,16 +56,23 @@ def find_plain(text: str) -> Iterator[tuple[str, int, int]]:
     yield from (("hex", *m.span()) for m in HEX.finditer(text))
 
 
-def _from_bytes(data: bytes, starts: np.ndarray, ends: np.ndarray, depth: int) -> Layer | None:
-    """A layer from UTF-8 bytes and the source of each byte; None if they are no readable text."""
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    if not text or CONTROL.search(text):
-        return None
-    heads = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
-    return Layer(text, starts[heads], ends[np.append(heads[1:], len(data)) - 1], depth)
+def _from_bytes(data: bytes, starts: np.ndarray, ends: np.ndarray, depth: int) -> Iterator[Layer]:
+    """Layers from bytes and the source of each byte.
+
+    Secrets and encodings consist of ASCII, so every byte can stand for one character, whatever the
+    bytes around it mean. Text of two bytes a character comes again without its zero bytes.
+    """
+    if data:
+        yield Layer(data.decode("latin-1"), starts, ends, depth)
+    if WIDE.search(data):
+        kept = np.flatnonzero(np.frombuffer(data, np.uint8))
+        yield Layer(data.replace(b"\0", b"").decode("latin-1"), starts[kept], ends[kept], depth)
+
+
+def _unfolded(data: bytes, start: int, end: int, depth: int) -> Iterator[Layer]:
+    """Layers from what compressed data holds; all of it comes from the same span."""
+    for plain in _whole_lines(_inflate(data)):
+        yield from _from_bytes(plain, np.full(len(plain), start), np.full(len(plain), end), depth)
 
 
 def _url(m: re.Match) -> tuple[str, list[int]]:
@@ -151,30 +161,38 @@ def _base64_runs(text: str) -> Iterator[list[tuple[int, int]]]:
 
 
 def _base64(layer: Layer) -> Iterator[Layer]:
-    """Base64 runs, decoded and, where compressed, unfolded."""
+    """Base64 runs, decoded and, where compressed, unfolded.
+
+    A path or name before the encoded data may belong to the run, so it is decoded from each of its
+    first four characters, and compressed data is also looked for behind every ``/``, ``_`` and ``-``.
+    """
     for lines in _base64_runs(layer.text):
-        run = "".join(layer.text[start:end] for start, end in lines).rstrip("=").replace("-", "+").replace("_", "/")
+        whole = "".join(layer.text[start:end] for start, end in lines).rstrip("=")
         at = np.concatenate([np.arange(start, end) for start, end in lines])
-        run = run[: len(run) - (len(run) % 4 == 1)]
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        if _compressed(data):
-            for plain in _whole_lines(_inflate(data)):
-                n = len(plain)
-                if found := _from_bytes(plain, np.full(n, layer.starts[at[0]]), np.full(n, layer.ends[at[-1]]), layer.depth + 1):
-                    yield found
-        k = np.arange(len(data))
-        first = k // 3 * 4 + k % 3
-        if found := _from_bytes(data, layer.starts[at[first]], layer.ends[at[first + 1]], layer.depth + 1):
-            yield found
+        for skip in range(4):
+            data = _decoded(whole[skip:])
+            k = np.arange(len(data))
+            first = skip + k // 3 * 4 + k % 3
+            yield from _from_bytes(data, layer.starts[at[first]], layer.ends[at[first + 1]], layer.depth + 1)
+        for m in PACKED_64.finditer(whole):
+            if any(_inflate(_decoded(whole[m.start() : m.start() + 256]))):  # cheap to see where a run has many such places
+                data = _decoded(whole[m.start() :])
+                yield from _unfolded(data, int(layer.starts[at[m.start()]]), int(layer.ends[at[-1]]), layer.depth + 1)
+
+
+def _decoded(run: str) -> bytes:
+    """The bytes of a base64 run in either alphabet, without padding."""
+    run = run[: len(run) - (len(run) % 4 == 1)].replace("-", "+").replace("_", "/")
+    return base64.b64decode(run + "=" * (-len(run) % 4))
 
 
 def unwrap(layer: Layer) -> Iterator[Layer]:
     """The layers that lie directly inside a layer."""
     if "%" in layer.text:
         yield from _escaped(layer, URL, _url)
+        for m in PACKED.finditer(layer.text):
+            data = unquote_to_bytes(m[0].replace("+", " "))
+            yield from _unfolded(data, int(layer.starts[m.start()]), int(layer.ends[m.end() - 1]), layer.depth + 1)
     if "\\" in layer.text or "&#" in layer.text:
         yield from _escaped(layer, ESCAPE, _unicode)
     yield from _base64(layer)
@@ -184,6 +202,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     """All secrets of a text as (kind, start, end, layer), by start, then kind.
 
     Layer 0 is the text itself. Spans count code points, the end is exclusive. A null text has none.
+    Long texts are scanned whole.
     """
     text = text or ""
     found = {(start, KINDS.index(kind), end): 0 for kind, start, end in find_plain(text)}
