@@ -4,8 +4,8 @@ Every source has a target number of words. Of all document rates between 0 and `
 that meet it, the ones closest to one copy each (in relative entropy) have the form
 ``MOST * e / (1 + e)`` with ``e = exp(tilt * relative size)``, one tilt per source. Newton steps
 solve the convex dual for the tilts; each step is one aggregation over all documents. Rates become
-whole copies by a fixed draw per document, and the tilt is refined until the words of the copies
-themselves are as near the target as a single document allows.
+whole copies by a fixed draw per document. What a source gains or loses by this rounding is settled
+by a shift of its draws, which leaves the rates as they are.
 
 Only the table of sources (name, words, tilt) is held by the driver and broadcast; it has one row
 per source, whatever the number of documents.
@@ -54,24 +54,25 @@ def _rate(tilt: Column, x: Column) -> Column:
     return MOST / (1 + F.exp(-tilt * x))
 
 
-def _copies(tilt: Column, x: Column, doc_id: Column) -> Column:
+def _copies(shift: Column, x: Column, doc_id: Column) -> Column:
     """The rate rounded up or down by a draw fixed by the id; a null tilt means the full ``MOST``."""
     draw = F.pmod(F.xxhash64(doc_id), F.lit(1 << 30)) / float(1 << 30)
-    return F.coalesce(F.floor(_rate(tilt, x) + draw), F.lit(MOST)).cast("int")
+    rounded = F.floor(_rate(F.col("_tilt"), x) + draw + shift)
+    return F.when(F.col("_tilt").isNull(), MOST).otherwise(F.least(F.greatest(rounded, F.lit(0)), F.lit(MOST))).cast("int")
 
 
 def _joined(docs: DataFrame, rows: list[tuple]) -> DataFrame:
     """``docs`` with the columns of their source; one row per source is broadcast."""
-    table = docs.sparkSession.createDataFrame(rows, "_name string, _size long, _target double, _mean double, _low double, _high double, _moved long, _by int")
+    table = docs.sparkSession.createDataFrame(rows, "_name string, _size long, _target double, _mean double, _tilt double, _low double, _high double, _moved long, _by int")
     return docs.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("_name")), "left")
 
 
 def _solve(sized: DataFrame, weights: tuple, share: float) -> list[tuple]:
-    """Per source: name, words, target, mean size and the tilt (twice), null where all is taken twice."""
+    """Per source: name, words, target, mean size, tilt (null where all is taken twice) and shift (twice)."""
     stats = {r.source: r for r in sized.groupBy("source").agg(F.sum("size").alias("size"), F.avg("size").alias("mean")).collect()}
     goal = targets({s: r["size"] for s, r in stats.items()}, weights, share)
     fixed = [s for s in stats if goal[s] >= MOST * stats[s]["size"]]
-    row = lambda s, low, high, moved=None, by=0: (s, stats[s]["size"], goal[s], stats[s]["mean"] or 1.0, low, high, moved, by)
+    row = lambda s, tilt, low=0.0, high=0.0: (s, stats[s]["size"], goal[s], stats[s]["mean"] or 1.0, tilt, low, high, None, 0)
     x, size = F.col("size") / F.col("_mean"), F.col("size")
     whole = lambda words: F.sum(F.round(words * 1024).cast("long"))  # exact sums: reruns agree
     state = {s: (0.0, -64.0, 64.0) for s in stats if s not in fixed}
@@ -79,8 +80,8 @@ def _solve(sized: DataFrame, weights: tuple, share: float) -> list[tuple]:
     for _ in range(30):
         if not active:
             break
-        r = _rate(F.col("_low"), x)
-        sums = _joined(sized, [row(s, state[s][0], 0.0) for s in active]).where("_mean is not null").groupBy("source").agg(
+        r = _rate(F.col("_tilt"), x)
+        sums = _joined(sized, [row(s, state[s][0]) for s in active]).where("_mean is not null").groupBy("source").agg(
             whole(r * size).alias("words"), whole(r * (1 - r / MOST) * x * size).alias("slope")
         )
         for s, words, slope in sums.collect():
@@ -92,10 +93,11 @@ def _solve(sized: DataFrame, weights: tuple, share: float) -> list[tuple]:
             low, high = (tilt, high) if gap > 0 else (low, tilt)
             step = tilt + gap * 1024 / slope if slope else math.inf
             state[s] = (step if low < step < high else (low + high) / 2, low, high)
-    around = {s: (tilt - 8, tilt + 8) for s, (tilt, _, _) in state.items()}
-    for _ in range(4 if around else 0):
+    around = dict.fromkeys(state, (-1.0, 1.0))
+    shift = {}
+    for _ in range(3 if around else 0):
         at = lambda k: F.col("_low") + (F.col("_high") - F.col("_low")) * k / STEPS
-        sums = _joined(sized, [row(s, *ends) for s, ends in around.items()]).where("_mean is not null").groupBy("source").agg(
+        sums = _joined(sized, [row(s, state[s][0], *ends) for s, ends in around.items()]).where("_mean is not null").groupBy("source").agg(
             F.array(*[F.sum(_copies(at(k), x, F.col("doc_id")) * size) for k in range(STEPS + 1)]).alias("words")
         )
         for s, words in sums.collect():
@@ -104,18 +106,18 @@ def _solve(sized: DataFrame, weights: tuple, share: float) -> list[tuple]:
             width = (high - low) / STEPS
             around[s] = (low + k * width, low + (k + 1) * width)
             near = min((k, k + 1), key=lambda j: abs(words[j] - goal[s]))
-            state[s] = (low + near * width,)
-    rows = [row(s, *((None, None) if s in fixed else (state[s][0],) * 2)) for s in stats]
+            shift[s] = low + near * width
+    rows = [row(s, None) if s in fixed else row(s, state[s][0], *(shift[s],) * 2) for s in stats]
     # One document of each source, the one whose size is nearest to what is missing or over, gets
     # a copy more or less.
-    taken = _with_copies(sized.withColumn("_words", size), rows).where("_low is not null")
+    taken = _with_copies(sized.withColumn("_words", size), rows).where("_tilt is not null")
     over = {s: words - goal[s] for s, words in taken.groupBy("source").agg(F.sum(size * F.col("_copies"))).collect()}
-    gap = F.col("_low")  # carries the words over the target here
-    asked = _joined(taken.select("doc_id", "source", "size", "_copies"), [row(s, float(gap), 0.0) for s, gap in over.items()])
+    gap = F.col("_tilt")  # carries the words over the target here
+    asked = _joined(taken.select("doc_id", "source", "size", "_copies"), [row(s, float(gap)) for s, gap in over.items()])
     fits = asked.where((size > 0) & (size < 2 * F.abs(gap)) & F.when(gap > 0, F.col("_copies") > 0).otherwise(F.col("_copies") < MOST))
     best = fits.groupBy("source").agg(F.min(F.struct(F.abs(size - F.abs(gap)), F.xxhash64("doc_id"))).alias("best"))
     moved = {r.source: (r.best[1], -1 if over[r.source] > 0 else 1) for r in best.collect()}
-    return [r[:6] + moved.get(r[0], (None, 0)) for r in rows]
+    return [r[:7] + moved.get(r[0], (None, 0)) for r in rows]
 
 
 def _with_copies(docs: DataFrame, solved: list[tuple]) -> DataFrame:
