@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cityflow.session import stage_once
+
 BITS_PER_ROW = 16
 MIN_BITS = 1 << 19
 MAX_BITS = 1 << 28  # 32 MiB for the broadcast plane
@@ -66,7 +68,8 @@ def fill(hashes: DataFrame, repeated: bool = False, rows: int | None = None) ->
             if once[k : k + SEGMENT].any():
                 yield pd.DataFrame({"k": [k], "once": [zlib.compress(once[k : k + SEGMENT].tobytes(), 1)], "twice": [zlib.compress(twice[k : k + SEGMENT].tobytes(), 1)]})
 
-    parts = hashes.where(F.col(name).isNotNull()).mapInPandas(planes, "k long, once binary, twice binary")
+    # written, so that making and merging the planes never need two Python workers in one task
+    parts = stage_once(hashes.where(F.col(name).isNotNull()).mapInPandas(planes, "k long, once binary, twice binary"), "planes")
     # merging two planes is imperative work on bytes; reduceByKey streams it with map-side combining
     merged = parts.rdd.map(lambda r: (r.k, (bytes(r.once), bytes(r.twice)))).reduceByKey(_merge)
     plane = np.zeros(bits // 8, np.uint8)
@@ -94,12 +97,14 @@ def maybe_in(plane: np.ndarray, hashes: Column) -> Column:
     return check(hashes)
 
 
-def drop_keys(rows: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
-    """``rows`` without those whose key is in the single long column of ``dropped``.
+def drop_keys(rows: DataFrame, key: Column, keys: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` without those whose key is in ``dropped``, and one row of each other key.
 
-    Only rows whose key may be dropped shuffle; the rest, with their texts, pass straight through.
+    ``keys`` holds the key of every row; both tables have a single long column. Only rows whose key
+    may be dropped or repeat shuffle; the rest, with their texts, pass straight through.
     """
-    plane = fill(dropped)
+    n = keys.count()
+    plane = fill(dropped, rows=n) | fill(keys, repeated=True, rows=n)
     marked = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"), key.alias("key")).withColumn("maybe", maybe_in(plane, F.col("key")))
-    checked = marked.where("maybe").join(dropped.toDF("key").distinct(), "key", "left_anti")
+    checked = marked.where("maybe").join(dropped.toDF("key").distinct(), "key", "left_anti").dropDuplicates(["key"])
     return marked.where("not maybe").select("row.*").unionByName(checked.select("row.*"))

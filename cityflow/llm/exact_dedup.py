@@ -47,8 +47,6 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with their columns unchanged.
-
-    Rows that repeat both the id and the text of the one that stays are the same document and stay.
-    """
-    return bloom.drop_keys(docs, T.row_key(), find_copies(docs).where("not kept").select("row_key"))
+    """The documents that stay, with their columns unchanged; of rows that repeat id and text one stays."""
+    found = stage_once(find_copies(docs).select("row_key", "kept"), "found")
+    return bloom.drop_keys(docs, T.row_key(), found.select("row_key"), found.where("not kept").select("row_key"))

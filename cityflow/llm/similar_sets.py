@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,7 @@ from cityflow.session import stage_once
 
 WORDS = 5
 COUNTERS = 1 << 20
+SEGMENT = 1 << 15  # counters that travel and merge together
 MIN_HASHES = 8
 SHARED = 3  # rare tokens that two linked sets of at least LEAST tokens have in common
 LEAST = 5
@@ -56,14 +58,15 @@ def _count_tokens(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for tokens in token_sets(batch.text.tolist()):
                 np.add.at(counts, (tokens & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
-        if counts.any():
-            yield pd.DataFrame({"counts": [zlib.compress(counts.tobytes(), 1)]})
+        for k in range(0, COUNTERS, SEGMENT):
+            if counts[k : k + SEGMENT].any():
+                yield pd.DataFrame({"k": [k], "counts": [zlib.compress(counts[k : k + SEGMENT].tobytes(), 1)]})
 
     add = lambda a, b: zlib.compress((np.frombuffer(zlib.decompress(a), np.int64) + np.frombuffer(zlib.decompress(b), np.int64)).tobytes(), 1)
-    parts = docs.select("text").mapInPandas(count, "counts binary").rdd.map(lambda r: (0, bytes(r.counts))).reduceByKey(add, 1).collect()
-    if not parts:
-        return np.zeros(COUNTERS, np.uint16)
-    counts = np.frombuffer(zlib.decompress(parts[0][1]), np.int64)
+    parts = stage_once(docs.select("text").mapInPandas(count, "k int, counts binary"), "counts")
+    counts = np.zeros(COUNTERS, np.int64)
+    for k, part in parts.rdd.map(lambda r: (r.k, bytes(r.counts))).reduceByKey(add).collect():
+        counts[k : k + SEGMENT] = np.frombuffer(zlib.decompress(part), np.int64)
     return np.minimum(counts * (256 / max(1.0, counts.mean())), 65535).astype(np.uint16)
 
 
@@ -97,15 +100,16 @@ def _signatures(docs: DataFrame) -> DataFrame:
 def _full_sets(docs: DataFrame, classes: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, size, tokens) of the given nodes, made again from the text of one row of each class."""
     rows = classes.join(nodes.distinct(), "node", "left_semi").select("row_key", "node")
-    plane = bloom.fill(rows.select("row_key"))
-    texts = docs.select(T.row_key().alias("row_key"), "text")
+    plane = docs.sparkSession.sparkContext.broadcast(bloom.fill(rows.select("row_key")))
 
-    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [x.tobytes() for x in token_sets(batch.text.tolist())]
-            yield pd.DataFrame({"row_key": batch.row_key, "size": [len(x) // 8 for x in sets], "tokens": sets})
+            batch = batch.filter(pa.array(bloom.lookup(plane.value, batch["row_key"].to_numpy())))
+            sets = [x.tobytes() for x in token_sets(batch["text"].to_pylist())]
+            columns = {"row_key": batch["row_key"], "size": pa.array([len(x) // 8 for x in sets], pa.int64()), "tokens": pa.array(sets, pa.binary())}
+            yield pa.RecordBatch.from_pydict(columns)
 
-    found = texts.where(bloom.maybe_in(plane, F.col("row_key"))).mapInPandas(tokens, "row_key long, size long, tokens binary")
+    found = docs.select(T.row_key().alias("row_key"), "text").mapInArrow(tokens, "row_key long, size long, tokens binary")
     return stage_once(found.join(rows, "row_key").dropDuplicates(["node"]).select("node", "size", "tokens"), "sets")
 
 
@@ -258,9 +262,9 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without those linked to one that stays; columns unchanged.
 
     Of each component the row with the smallest doc_id stays (of rows that repeat that id, the one
-    with the smallest key).
+    with the smallest key; of rows that repeat id and text, one).
     """
     found = stage_once(find_similar(docs), "similar")
     stay = stage_once(found.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("stay")), "stay")
     gone = found.join(stay, "component_id").where(F.col("row_key") != F.col("stay.row_key"))
-    return bloom.drop_keys(docs, T.row_key(), gone.select("row_key"))
+    return bloom.drop_keys(docs, T.row_key(), found.select("row_key"), gone.select("row_key"))
