@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import os
 import random
 import re
@@ -56,6 +57,18 @@ def test_line_counts_add_up_to_the_whole_text(spark, rule):
         assert [text[x.start : x.end] for x in r.lines] == re.findall(r"[^\n]*\n|[^\n]+$", text)
 
 
+@needs_tokenizers
+def test_very_long_runs_of_blanks_keep_their_tokens(spark):
+    ranks = token_counts.read_ranks(os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken"))
+    import tiktoken
+
+    whole, unit = (tiktoken.Encoding(p, pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (token_counts.PATTERN, r"[\s\S]+"))
+    for text in ("a" + " " * 20_000 + "b", " " * 15_000, "x\n" + "\n " * 9_000 + "\n1 " + "\t" * 12_000 + "!", "\u3000" * 11_000 + "c  d"):
+        assert token_counts._encode(text, whole, unit) == whole.encode_ordinary(text)
+    row = frame(spark, [" " * 1_000_000 + "a"]).select(token_counts.count_by_line(F.col("text"), ranks).alias("lines")).first()
+    assert [(x.start, x.end) for x in row.lines] == [(0, 1_000_001)] and row.lines[0].n_tokens > 1
+
+
 def test_tokens_over_a_border_follow_the_rule():
     ends, borders = np.array([2, 7, 9]), np.array([3, 9])  # the second token has one byte left of the border
     assert token_counts.attribute(ends, borders, "first").tolist() == [2, 1]
@@ -87,6 +100,17 @@ def test_secrets_are_found_where_only_a_part_is_escaped():
     assert {text[f[1] : f[2]] for f in secret_scan.find_secrets(text)} == {f'password": "{value}'}
 
 
+def test_secrets_are_found_behind_prefixes_and_among_other_bytes():
+    # Every credential here is made up for the test.
+    secret = b"password = hunter2hunter2"
+    encode = lambda data: base64.b64encode(data).decode()
+    hidden = [before + encode(secret) for before in ("https://host/", "id_", "ab/", "a-b_")]
+    hidden += [encode(x + secret) for x in (b"\0", b"\xe9 ", b"\x1b[31m")] + [encode(secret.decode().encode(code)) for code in ("utf-16", "utf-16-be")]
+    hidden += [encode(zlib.compress(b"\x1b[31m" + secret)), "path/" + encode(gzip.compress(secret)), quote(zlib.compress(secret)), quote(gzip.compress(secret))]
+    for text in hidden:
+        assert [(f[0], f[3]) for f in secret_scan.find_secrets(f"see {text} there")] == [("assign", 1)], text
+
+
 @pytest.mark.parametrize("width", [64, 76])
 @pytest.mark.parametrize("end", ["\n", "\r\n  "])
 def test_secrets_are_found_in_wrapped_base64(width, end):
