@@ -286,6 +286,12 @@ def incident_closure_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return IR.incident_closure_lag(S.flatten_incidents(_raw(spark, data_dir, INCIDENTS_RAW)))
 
 
+def incident_agency_resolution_sla(spark: SparkSession, data_dir: str, hours: int = 72) -> DataFrame:
+    """Share of requests per agency and service that were seen closed within a service-level window."""
+    raw = _raw(spark, data_dir, INCIDENTS_RAW)
+    return IR.incident_agency_resolution_sla(S.flatten_incidents(raw), raw, hours)
+
+
 def incident_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status history of each request as validity intervals, one row per run of an unchanged status."""
     return IR.incident_scd2(S.flatten_incidents(_raw(spark, data_dir, INCIDENTS_RAW)))

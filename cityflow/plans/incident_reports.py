@@ -201,6 +201,24 @@ def incident_closure_lag(versions: DataFrame) -> DataFrame:
     )
 
 
+def incident_agency_resolution_sla(versions: DataFrame, pulls: DataFrame, hours: int = 72) -> DataFrame:
+    """Share of requests per agency and service that a pull saw closed within ``hours`` of the request.
+
+    Only requests whose window ended by the latest of ``pulls`` (raw envelopes) are judged; the
+    others still have time. Missing agencies and services form groups of their own.
+    """
+    current = F.min_by(F.struct("agency_responsible", "service_name", "requested_datetime"), _stg_order_key())
+    closed_at = F.min(F.when(M.is_closed("status"), F.col("ingested_at")))
+    per_request = versions.groupBy("service_request_id").agg(current.alias("_cur"), closed_at.alias("_closed_at"))
+    window_end = F.col("_cur.requested_datetime") + F.make_dt_interval(hours=F.lit(hours))
+    due = window_end <= pulls.agg(F.max("ingested_at")).scalar()
+    met = due & (F.col("_closed_at") <= window_end)
+    counted = per_request.groupBy("_cur.agency_responsible", "_cur.service_name").agg(
+        F.count(F.lit(1)).alias("request_count"), F.count_if(due).alias("due_count"), F.count_if(met).alias("met_count")
+    )
+    return counted.withColumn("met_share", F.try_divide(F.col("met_count").cast("double"), F.col("due_count")))
+
+
 def incident_scd2(versions: DataFrame) -> DataFrame:
     """Status history of each request as validity intervals, one row per run of an unchanged status."""
     per_pull = latest_by(versions, ["service_request_id", "ingested_at"], ties=INCIDENT_TIES)

@@ -39,6 +39,7 @@ GRAINS = {
     "incident_status_history": ["service_request_id"],
     "incident_scd2": ["service_request_id", "valid_from"],
     "incident_closure_lag": ["neighborhood", "service_name"],
+    "incident_agency_resolution_sla": ["agency_responsible", "service_name"],
     "incident_resolution_hours": ["neighborhood", "service_name"],
     "incident_id_repeats": ["service_request_id"],
     "weather_daily_summary": ["date"],

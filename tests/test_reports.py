@@ -225,3 +225,18 @@ def test_daily_extract_cutoff_is_inclusive_and_truncated_to_the_second(spark):
     got = [r.service_request_id for r in IR.incident_daily_pull(incidents, as_of=as_of, hours=24, limit=10).collect()]
     assert got == ["a", "c"]
     assert [r.service_request_id for r in IR.incident_daily_pull(incidents, as_of=as_of, limit=1).collect()] == ["a"]
+
+
+def test_resolution_sla_judges_only_requests_that_had_the_time(spark):
+    # All requests are made up for the test.
+    request = lambda i, at, status, agency="roads": {"service_request_id": i, "requested_datetime": at, "status_description": status, "agency_responsible": agency, "service_name": "holes"}
+    pulls = {
+        "2026-04-02 02:00:00": [request("1", "2026-04-01T10:00:00.000", "open"), request("2", "2026-04-01T10:00:00.000", "open"), request("3", None, "closed")],
+        "2026-04-04 10:00:00": [request("1", "2026-04-01T10:00:00.000", "Closed"), request("4", "2026-04-03T12:00:00.000", "closed", None)],
+        "2026-04-04 10:00:01": [request("1", "2026-04-01T10:00:00.000", "open"), request("2", "2026-04-01T10:00:00.000", "closed")],
+        "2026-04-06 11:59:59": [],
+    }
+    raw = raw_frame(spark, INCIDENTS_SOURCE, pulls)
+    got = rows_of(IR.incident_agency_resolution_sla(S.flatten_incidents(raw), raw))
+    assert got == [(None, "holes", 1, 0, 0, None), ("roads", "holes", 3, 2, 1, 0.5)]
+    assert rows_of(IR.incident_agency_resolution_sla(S.flatten_incidents(raw), raw, hours=71))[0] == (None, "holes", 1, 1, 1, 1.0)
