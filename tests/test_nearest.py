@@ -6,7 +6,9 @@ import datetime as dt
 import math
 import random
 
+from cityflow.operators import nearest
 from cityflow.operators.nearest import EARTH_RADIUS_M, nearest_earlier
+from cityflow.session import stage_once
 
 SCHEMA = "id string, kind string, at timestamp, lat double, lon double, x string, other long"
 START = dt.datetime(2026, 4, 6)
@@ -46,3 +48,16 @@ def test_equals_all_pairs(spark):
 
 def test_no_events(spark):
     assert nearest_earlier(spark.createDataFrame([], SCHEMA), "id", ["kind"], "at", "lat", "lon", 60).count() == 0
+
+
+def test_close_events_move_once(spark):
+    draw = random.Random(5)
+    rows = [(f"r{i:04}", "ab"[i % 2], START + dt.timedelta(minutes=i), 37.7 + draw.random() / 500, -122.4, "", 1) for i in range(1200)]
+    events = spark.createDataFrame(rows, SCHEMA)
+    got = {r.id: r.near_id for r in nearest_earlier(events, "id", ["kind"], "at", "lat", "lon", 6 * 3600).collect()}
+    assert got == {rows[i][0]: min(rows[max(i % 2, i - 360) : i : 2], key=lambda o: abs(o[3] - rows[i][3]))[0] for i in range(2, 1200)}
+
+    points = stage_once(nearest._placed(events, "id", ["kind"], "at", "lat", "lon", 6 * 3600))
+    with nearest._joins_keep_blocks(spark):
+        plan = nearest._nearest_in_blocks(points, points, 6 * 3600)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the rows and the points; neither their copies per cube nor the pairs
