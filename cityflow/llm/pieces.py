@@ -198,8 +198,8 @@ def _with_bytes(ids: np.ndarray, total: np.ndarray, vocabulary: Vocabulary) -> t
     return out.astype(np.int32), np.bincount(word, weights=wide, minlength=len(total)).astype(np.int64)
 
 
-def encode_texts(texts: list[str | None], vocabulary: Vocabulary) -> Iterator[np.ndarray]:
-    """The ids of each text; none for a null or empty one."""
+def encode_texts(texts: list[str | None], vocabulary: Vocabulary, chunk: int = CHUNK) -> Iterator[np.ndarray]:
+    """The ids of each text; none for a null or empty one. ``chunk`` characters of words are indexed at a time."""
     number: dict[str, int] = defaultdict(count().__next__)
     rows = []
     for text in texts:
@@ -210,7 +210,7 @@ def encode_texts(texts: list[str | None], vocabulary: Vocabulary) -> Iterator[np
     for w in number:
         held.append(w)
         size += len(w) + 1
-        if size >= CHUNK:
+        if size >= chunk:
             parts.append(encode_words(held, vocabulary))
             held, size = [], 0
     parts.append(encode_words(held, vocabulary) if held else (np.zeros(0, np.int32), np.zeros(0, np.int64)))
@@ -255,7 +255,7 @@ def encode_rows(rows: DataFrame, model: bytes, text: str = "text", ids: str = "i
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for held in _gathered(batches, text, together):
-            found = encode_texts([t for batch in held for t in batch[text]], _vocabulary(model))
+            found = encode_texts([t for batch in held for t in batch[text]], _vocabulary(model), min(CHUNK, together // 8))
             while held:  # a batch that is passed on is let go
                 batch = held.pop(0)
                 batch[ids] = [next(found) for _ in range(len(batch))]

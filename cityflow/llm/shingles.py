@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-BLOCK = 1 << 20  # bytes hashed at a time
+BLOCK = 1 << 17  # bytes hashed at a time; hashing takes about 40 times as much memory
 _BASE = 0x9E3779B97F4A7C15 | 3
 _INVERSE = pow(_BASE, -1, 1 << 64)
 

@@ -140,9 +140,13 @@ def _leader_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     return stage_once(pairs.where(_linked(F.col("tokens"), F.col("led"))).select(F.col("node").alias("u"), F.col("leader").alias("v")), "links")
 
 
-def _shared_tokens(classes: DataFrame, groups: DataFrame) -> DataFrame:
+def _grouped(classes: DataFrame, labels: DataFrame) -> DataFrame:
+    """The classes with their ``group``: the label of their component, or the class alone."""
+    return stage_once(classes.join(labels, "node", "left").select(*classes.columns, F.coalesce("label", "node").alias("group")), "grouped")
+
+
+def _shared_tokens(grouped: DataFrame) -> DataFrame:
     """(token, node, size) of the rare tokens that more than one group has."""
-    grouped = stage_once(classes.join(groups, "node", "left").select("node", "size", F.coalesce("label", "node").alias("group"), "rare"), "grouped")
     token = grouped.select("group", F.explode("rare").alias("token"))
     shared = stage_once(token.groupBy("token").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a <> b").select("token"), "shared_tokens")
     plane = grouped.sparkSession.sparkContext.broadcast(bloom.fill(shared))
@@ -193,12 +197,11 @@ def _qualifying(tokens: DataFrame, grouped: DataFrame, largest_only: bool) -> Da
     return stage_once(found.select("node", F.col("opened.group").alias("opened")), "qualifying")
 
 
-def _opened_links(docs: DataFrame, classes: DataFrame, tokens: DataFrame, groups: DataFrame, largest_only: bool) -> DataFrame:
+def _opened_links(docs: DataFrame, classes: DataFrame, tokens: DataFrame, grouped: DataFrame, largest_only: bool) -> DataFrame:
     """Links (u, v) between classes of different groups, from comparing with all opened members.
 
     A group is connected already, so one link into each block of its members is enough.
     """
-    grouped = stage_once(classes.join(groups, "node", "left").select("node", F.coalesce("label", "node").alias("group")), "grouped")
     asked = _qualifying(tokens, grouped, largest_only)
     member = asked.select("opened").distinct().join(grouped.select("node", F.col("group").alias("opened")), "opened")
     member = stage_once(member, "opened_members")
@@ -247,14 +250,13 @@ def find_similar(docs: DataFrame) -> DataFrame:
     classes = signed.where("node is not null").groupBy("node").agg(first, F.min("doc_id").alias("least_id"))
     classes = stage_once(classes.select("node", "least_id", "one.*"), "classes")
     near = _leader_links(docs, classes)
-    labels = components(near)
-    tokens = _shared_tokens(classes, labels)
+    grouped = _grouped(classes.select("node", "least_id", "size", "rare"), components(near))
+    tokens = _shared_tokens(grouped)
     for largest_only in (True, False):
-        near = near.unionByName(_opened_links(docs, classes, tokens, labels, largest_only))
-        labels = components(near)
-    labelled = classes.select("node", "least_id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    least = stage_once(labelled.groupBy("label").agg(F.min("least_id").alias("component_id")), "least_ids")
-    named = stage_once(labelled.join(least, "label").select("node", "component_id"), "named")
+        near = near.unionByName(_opened_links(docs, classes, tokens, grouped, largest_only))
+        grouped = _grouped(classes.select("node", "least_id"), components(near))
+    least = stage_once(grouped.groupBy("group").agg(F.min("least_id").alias("component_id")), "least_ids")
+    named = stage_once(grouped.join(least, "group").select("node", "component_id"), "named")
     return signed.join(named, "node", "left").select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "row_key")
 
 

@@ -7,6 +7,7 @@ import gzip
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import defaultdict
 from urllib.parse import quote
@@ -16,7 +17,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from cityflow.llm import bloom, pieces, repeated_passages, secret_scan, similar_sets, token_counts, toxicity
+from cityflow.llm import bloom, pieces, repeated_passages, secret_scan, shingles, similar_sets, token_counts, toxicity
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no folder")
@@ -280,3 +281,12 @@ def test_components_of_a_chain_and_a_star(spark):
     for r in components(spark.createDataFrame(edges, "u long, v long")).collect():
         got[r.label].add(r.node)
     assert dict(got) == {0: set(range(21)), 100: set(range(100, 109))}
+
+
+def test_hashing_takes_little_memory():
+    texts = [" ".join(f"w{(i * k) % 9973}" for k in range(2000)) for i in range(300)]
+    tracemalloc.start()
+    n = sum(len(x) > 0 for x in shingles.word_hashes(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == 300 and peak < 16 << 20  # 3 MB of text; every Python worker keeps about this much
