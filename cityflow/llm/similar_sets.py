@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from cityflow.llm import bloom, shingles
 from cityflow.llm import text as T
 from cityflow.llm.links import components
-from cityflow.session import stage_once
+from cityflow.session import stage_once, stage_slim
 
 WORDS = 5
 COUNTERS = 1 << 20
@@ -99,7 +99,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
 
 def _full_sets(docs: DataFrame, classes: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, size, tokens) of the given nodes, made again from the text of one row of each class."""
-    rows = classes.join(nodes.distinct(), "node", "left_semi").select("row_key", "node")
+    rows = stage_slim(classes.join(nodes.distinct(), "node", "left_semi").select("row_key", "node"), "set_rows")
     plane = docs.sparkSession.sparkContext.broadcast(bloom.fill(rows.select("row_key")))
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +110,7 @@ def _full_sets(docs: DataFrame, classes: DataFrame, nodes: DataFrame) -> DataFra
             yield pa.RecordBatch.from_pydict(columns)
 
     found = docs.select(T.row_key().alias("row_key"), "text").mapInArrow(tokens, "row_key long, size long, tokens binary")
-    return stage_once(found.join(rows, "row_key").dropDuplicates(["node"]).select("node", "size", "tokens"), "sets")
+    return stage_once(found.join(rows, "row_key").dropDuplicates(["row_key", "node"]).select("node", "size", "tokens"), "sets")
 
 
 def _linked(a: Column, b: Column) -> Column:
@@ -131,24 +131,29 @@ def _linked(a: Column, b: Column) -> Column:
 def _leader_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Verified links (u, v) of each class with the leader that shares most of its min-hashes."""
     hashes = classes.select("node", F.posexplode("mins").alias("seed", "least"))
-    leaders = stage_once(hashes.groupBy("seed", "least").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1"), "leaders")
+    leaders = stage_slim(hashes.groupBy("seed", "least").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1"), "leaders")
     votes = hashes.join(leaders, ["seed", "least"]).where("node <> leader").groupBy("node", "leader").agg(F.count("*").alias("n"))
     chosen = votes.where(F.col("n") >= MIN_HASHES // 2).groupBy("node").agg(F.min(F.struct(-F.col("n"), "leader")).getField("leader").alias("leader"))
-    chosen = stage_once(chosen, "chosen")
+    chosen = stage_slim(chosen, "chosen")
     sets = _full_sets(docs, classes, chosen.select("node").unionByName(chosen.select(F.col("leader").alias("node"))))
     pairs = chosen.join(sets.select("node", "tokens"), "node").join(sets.select(F.col("node").alias("leader"), F.col("tokens").alias("led")), "leader")
-    return stage_once(pairs.where(_linked(F.col("tokens"), F.col("led"))).select(F.col("node").alias("u"), F.col("leader").alias("v")), "links")
+    return pairs.where(_linked(F.col("tokens"), F.col("led"))).select(F.col("node").alias("u"), F.col("leader").alias("v"))
 
 
-def _grouped(classes: DataFrame, labels: DataFrame) -> DataFrame:
-    """The classes with their ``group``: the label of their component, or the class alone."""
-    return stage_once(classes.join(labels, "node", "left").select(*classes.columns, F.coalesce("label", "node").alias("group")), "grouped")
+def _merge_groups(grouped: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes with linked groups made one; ``links`` (u, v) are between groups.
+
+    Only the groups are connected, never again their members. A group is named by its least class.
+    """
+    labels = components(links).select(F.col("node").alias("group"), "label")
+    merged = grouped.join(labels, "group", "left").withColumn("group", F.coalesce("label", "group"))
+    return stage_once(merged.select(*grouped.columns), "grouped")
 
 
 def _shared_tokens(grouped: DataFrame) -> DataFrame:
     """(token, node, size) of the rare tokens that more than one group has."""
     token = grouped.select("group", F.explode("rare").alias("token"))
-    shared = stage_once(token.groupBy("token").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a <> b").select("token"), "shared_tokens")
+    shared = stage_slim(token.groupBy("token").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a <> b").select("token"), "shared_tokens")
     plane = grouped.sparkSession.sparkContext.broadcast(bloom.fill(shared))
 
     def keep_shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -177,12 +182,13 @@ def _least_overlap(size: Column, least: Column, most: Column) -> Column:
 
 
 def _qualifying(tokens: DataFrame, grouped: DataFrame, largest_only: bool) -> DataFrame:
-    """(node, opened): classes and the other groups whose token union may hold a link.
+    """(node, group, opened, members): classes and the other groups, of so many members, whose token
+    union may hold a link.
 
     Of two groups the one with fewer members asks. With ``largest_only`` a class asks one group
     alone, the largest that it meets; this takes most of a family together before all are asked.
     """
-    members = stage_once(grouped.groupBy("group").agg(F.count("*").alias("members")), "members")
+    members = stage_slim(grouped.groupBy("group").agg(F.count("*").alias("members")), "members")
     known = stage_once(tokens.join(grouped.select("node", "group"), "node").join(members, "group"), "known")
     union = known.groupBy("token", "group", "members").agg(F.min("size").alias("least"), F.max("size").alias("most"))
     union = union.select("token", F.struct("members", "group").alias("opened"), "least", "most")
@@ -190,51 +196,50 @@ def _qualifying(tokens: DataFrame, grouped: DataFrame, largest_only: bool) -> Da
         union = union.groupBy("token").agg(F.max("opened").alias("opened"), F.min("least").alias("least"), F.max("most").alias("most"))
     met = known.join(stage_once(union, "unions"), "token")
     met = met.where((F.struct("members", "group") < F.col("opened")) & (4 * F.col("size") >= 3 * F.col("least")) & (4 * F.col("most") >= 3 * F.col("size")))
-    overlap = met.groupBy("node", "size", "opened").agg(F.count("*").alias("n"), F.min("least").alias("least"), F.max("most").alias("most"))
+    overlap = met.groupBy("node", "size", "group", "opened").agg(F.count("*").alias("n"), F.min("least").alias("least"), F.max("most").alias("most"))
     found = overlap.where(F.col("n") >= _least_overlap(F.col("size"), F.col("least"), F.col("most")))
     if largest_only:
-        found = found.groupBy("node").agg(F.max("opened").alias("opened"))
-    return stage_once(found.select("node", F.col("opened.group").alias("opened")), "qualifying")
+        found = found.groupBy("node", "group").agg(F.max("opened").alias("opened"))
+    return stage_slim(found.select("node", "group", F.col("opened.group").alias("opened"), "opened.members"), "qualifying")
 
 
 def _opened_links(docs: DataFrame, classes: DataFrame, tokens: DataFrame, grouped: DataFrame, largest_only: bool) -> DataFrame:
-    """Links (u, v) between classes of different groups, from comparing with all opened members.
+    """Links (u, v) between groups, from comparing classes with all members of the groups they open.
 
-    A group is connected already, so one link into each block of its members is enough.
+    A group is connected already, so one link between two groups is enough.
     """
     asked = _qualifying(tokens, grouped, largest_only)
-    member = asked.select("opened").distinct().join(grouped.select("node", F.col("group").alias("opened")), "opened")
-    member = stage_once(member, "opened_members")
+    tasks = lambda n: F.ceil(n / MEMBERS).cast("int")
+    opened = asked.groupBy("opened", "members").agg(tasks(F.count("*")).alias("parts")).select("opened", tasks(F.col("members")).alias("blocks"), "parts")
+    opened = stage_slim(opened, "opened")
+    member = stage_once(opened.join(grouped.select("node", F.col("group").alias("opened")), "opened"), "opened_members")
     sets = _full_sets(docs, classes, asked.select("node").unionByName(member.select("node")))
-    blocks = member.groupBy("opened").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("blocks"))
-    with_block = member.join(stage_once(blocks, "blocks"), "opened").withColumn("block", F.pmod("node", "blocks").cast("int"))
-    queries = asked.join(blocks, "opened").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    part = F.floor(F.pmod(F.xxhash64("node"), F.lit(1 << 20)) / F.lit(1 << 20) * F.ceil(F.col("asking") / MEMBERS)).cast("int")
-    counts = stage_once(asked.groupBy("opened").agg(F.count("*").alias("asking")), "asking")
-    parts = F.explode(F.sequence(F.lit(0), F.ceil(F.col("asking") / MEMBERS).cast("int") - 1))
-    left = queries.join(counts, "opened").select("opened", "block", part.alias("part"), "node").join(sets, "node")
-    right = with_block.join(counts, "opened").select("opened", "block", parts.alias("part"), "node").join(sets.toDF(*sets.columns), "node")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    part = F.floor(F.pmod(F.xxhash64("node"), F.lit(1 << 20)) / F.lit(1 << 20) * F.col("parts")).cast("int")
+    left = asked.join(opened, "opened").select("opened", each("blocks").alias("block"), part.alias("part"), "node", "group").join(sets, "node")
+    right = member.select("opened", F.pmod("node", "blocks").cast("int").alias("block"), each("parts").alias("part"), "node").join(sets.toDF(*sets.columns), "node")
 
     def compare(ask: pd.DataFrame, have: pd.DataFrame) -> pd.DataFrame:
-        out: list[tuple[int, int]] = []
+        linked: set[int] = set()
         if len(ask) and len(have):
             sizes = have["size"].to_numpy()
             tokens = np.frombuffer(b"".join(have.tokens), np.uint64)
             order = np.argsort(tokens, kind="stable")
             owner, tokens = np.repeat(np.arange(len(have)), sizes)[order], tokens[order]
-            nodes = have.node.to_numpy()
-            for node, size, mine in zip(ask.node, ask["size"], ask.tokens, strict=True):
+            for group, size, mine in zip(ask.group, ask["size"], ask.tokens, strict=True):
+                if group in linked:
+                    continue
                 mine = np.frombuffer(mine, np.uint64)
                 low, high = np.searchsorted(tokens, mine), np.searchsorted(tokens, mine, side="right")
                 n = high - low
                 at = np.repeat(low - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
                 both = np.bincount(owner[at], minlength=len(have))
-                linked = np.flatnonzero(100 * both >= 75 * (size + sizes - both))
-                out += [(node, nodes[k]) for k in linked[:1]]
-        return pd.DataFrame(out, columns=["u", "v"]).astype("int64")
+                if (100 * both >= 75 * (size + sizes - both)).any():
+                    linked.add(group)
+        return pd.DataFrame({"u": list(linked), "v": have.opened.iloc[0] if linked else None}).astype("int64")
 
     keys = ["opened", "block", "part"]
-    return stage_once(left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(compare, "u long, v long"), "links")
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(compare, "u long, v long")
 
 
 def find_similar(docs: DataFrame) -> DataFrame:
@@ -249,14 +254,14 @@ def find_similar(docs: DataFrame) -> DataFrame:
     first = F.min_by(F.struct("row_key", "size", "mins", "rare"), "row_key").alias("one")
     classes = signed.where("node is not null").groupBy("node").agg(first, F.min("doc_id").alias("least_id"))
     classes = stage_once(classes.select("node", "least_id", "one.*"), "classes")
-    near = _leader_links(docs, classes)
-    grouped = _grouped(classes.select("node", "least_id", "size", "rare"), components(near))
+    alone = classes.select("node", "least_id", "size", "rare", F.col("node").alias("group"))
+    grouped = _merge_groups(alone, _leader_links(docs, classes))
     tokens = _shared_tokens(grouped)
+    grouped = grouped.drop("size", "rare")
     for largest_only in (True, False):
-        near = near.unionByName(_opened_links(docs, classes, tokens, grouped, largest_only))
-        grouped = _grouped(classes.select("node", "least_id"), components(near))
-    least = stage_once(grouped.groupBy("group").agg(F.min("least_id").alias("component_id")), "least_ids")
-    named = stage_once(grouped.join(least, "group").select("node", "component_id"), "named")
+        grouped = _merge_groups(grouped, _opened_links(docs, classes, tokens, grouped, largest_only))
+    least = stage_slim(grouped.groupBy("group").agg(F.min("least_id").alias("component_id")), "least_ids")
+    named = grouped.join(least, "group").select("node", "component_id")
     return signed.join(named, "node", "left").select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "row_key")
 
 

@@ -66,3 +66,11 @@ def stage_once(df, purpose: str = "staged"):
     folder = new_run_folder(spark, purpose)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def stage_slim(df, purpose: str = "staged"):
+    """``stage_once`` for a table of few short columns: one file per core, not per shuffle partition.
+
+    With many partitions, opening a file for each takes longer than the rows in it.
+    """
+    return stage_once(df.repartition(df.sparkSession.sparkContext.defaultParallelism), purpose)

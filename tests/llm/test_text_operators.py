@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import os
+import pathlib
 import random
 import re
 import tracemalloc
@@ -18,6 +19,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from cityflow.llm import bloom, pieces, repeated_passages, secret_scan, shingles, similar_sets, token_counts, toxicity
+from cityflow.session import shared_root
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no folder")
@@ -283,6 +285,23 @@ def test_components_of_a_chain_and_a_star(spark):
     assert dict(got) == {0: set(range(21)), 100: set(range(100, 109))}
 
 
+def test_components_write_few_files_whatever_the_partitions(spark):
+    from cityflow.llm.links import components
+
+    root = pathlib.Path(shared_root(spark).removeprefix("file:"))
+    written = lambda: set(root.glob("*/part-*"))
+    before, partitions = written(), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        star = spark.range(1, 2000).select(F.lit(0).cast("long").alias("u"), F.col("id").alias("v"))
+        assert components(star).where("label = 0").count() == 2000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(written() - before) <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_hashing_takes_little_memory():
     texts = [" ".join(f"w{(i * k) % 9973}" for k in range(2000)) for i in range(300)]
     tracemalloc.start()
